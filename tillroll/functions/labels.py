@@ -21,7 +21,7 @@ def money_label(c, places: int = 0, symbol: str = CURRENCY_SYMBOL) -> Column:
 
 def percent_label(c) -> Column:
     """The value with one decimal, no thousands separator, followed by '%'."""
-    return F.concat(F.format_number(_col(c), "0.0"), F.lit("%"))
+    return F.concat(F.call_function("format_number", _col(c), F.lit("0.0")), F.lit("%"))
 
 
 def count_label(c) -> Column:
