@@ -7,7 +7,13 @@ from tillroll.functions.dates import (
     parse_invoice_date,
     parse_invoice_date_utc,
 )
-from tillroll.functions.money import money_sum, pct_change, safe_ratio
+from tillroll.functions.money import (
+    money_sum,
+    money_sum_exact,
+    pct_change,
+    safe_ratio,
+    to_money,
+)
 from tillroll.functions.labels import count_label, money_label, percent_label, period_label
 
 __all__ = [
@@ -17,6 +23,8 @@ __all__ = [
     "invoice_year",
     "money_label",
     "money_sum",
+    "money_sum_exact",
+    "to_money",
     "parse_invoice_date",
     "parse_invoice_date_utc",
     "pct_change",

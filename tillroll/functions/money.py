@@ -30,3 +30,13 @@ def pct_change(cur, prev) -> Column:
 def safe_ratio(num, den) -> Column:
     """num / den as double, null when den is 0 or null."""
     return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))
+
+
+def money_sum_exact(c="Revenue") -> Column:
+    """Exact decimal partial sum, for sums taken in two stages; finish with :func:`to_money`."""
+    return F.sum(_col(c).try_cast(MONEY_SUM_TYPE))
+
+
+def to_money(c) -> Column:
+    """Cast an exact decimal sum back to a double money value."""
+    return _col(c).cast("double")

@@ -19,3 +19,13 @@ CLEAN_LINES_CTE = r"""clean AS (
 def money(expr: str) -> str:
     """Order-independent money sum, as in the Spark jobs."""
     return f"CAST(sum(TRY_CAST({expr} AS DECIMAL(28,8))) AS DOUBLE)"
+
+# All raw lines with the parsed wall-clock time and the raw line value.
+RAW_LINES_CTE = r"""lines AS (
+  SELECT *, CASE WHEN regexp_full_match(InvoiceDate, '\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}')
+                 THEN try_strptime(InvoiceDate, '%m/%d/%Y %H:%M') END AS InvoiceTime,
+         Quantity * UnitPrice AS Revenue
+  FROM invoice_lines
+)"""
+
+YEAR_MONTH = "CAST(year(InvoiceTime) AS INT) AS Year, CAST(month(InvoiceTime) AS INT) AS Month"
