@@ -37,3 +37,8 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
 def test_analytics_match_sql(spark, data_dir, job, sql):
     assert_matches(job(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
+def test_analytics_on_odd_rows(spark, odd_dir, job, sql):
+    assert_matches(job(spark, odd_dir), odd_dir, sql)

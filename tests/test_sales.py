@@ -34,3 +34,11 @@ def test_ordered_reports_match_sql(spark, data_dir, job, sql):
 @pytest.mark.parametrize("job,sql", UNORDERED, ids=[j.__name__ for j, _ in UNORDERED])
 def test_reports_match_sql(spark, data_dir, job, sql):
     assert_matches(job(spark, data_dir), data_dir, sql)
+
+
+ALL = ORDERED + UNORDERED
+
+
+@pytest.mark.parametrize("job,sql", ALL, ids=[j.__name__ for j, _ in ALL])
+def test_reports_on_odd_rows(spark, odd_dir, job, sql):
+    assert_matches(job(spark, odd_dir), odd_dir, sql)

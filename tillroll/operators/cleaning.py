@@ -56,9 +56,13 @@ def line_revenue(c_qty="Quantity", c_price="UnitPrice") -> Column:
     return F.col(c_qty) * F.col(c_price)
 
 
-def to_facts(clean: DataFrame) -> DataFrame:
-    """Type the date and add Revenue; Country goes last. Input must already be clean."""
+def to_facts(clean: DataFrame, keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """Type the date and add Revenue; Country goes last. Input must already be clean.
+
+    ``keep`` names extra columns (such as a file name and line number) to carry in front.
+    """
     return clean.select(
+        *keep,
         *[
             parse_invoice_date("InvoiceDate").alias("InvoiceDate")
             if c == "InvoiceDate"
