@@ -4,8 +4,9 @@ Invoice times are wall-clock text written ``M/d/yyyy H:mm``: one or two digits f
 hour, four for the year, two for the minutes, and nothing else around them. Any other text, a
 seconds part or an impossible date (2/30, 13/1, 24:00) gives null and the line is kept.
 
-The rule is a regular-expression shape check plus ``try_make_timestamp`` on the captured parts,
-so it never depends on the session's datetime-parser policy or ANSI mode.
+The rule is a regular-expression shape check (the datetime parser alone would accept longer digit
+runs) followed by ``try_to_timestamp``, which rejects impossible dates and never raises, whatever
+the session's ANSI setting.
 """
 
 from pyspark.sql import Column
@@ -23,14 +24,13 @@ def _parts(c: Column):
     return [F.regexp_extract(c, INVOICE_DATE_SHAPE, i).cast("int") for i in range(1, 6)]
 
 
+INVOICE_DATE_FORMAT = "M/d/yyyy H:mm"
+
+
 def parse_invoice_date(c="InvoiceDate") -> Column:
     """Timestamp of an ``M/d/yyyy H:mm`` text in the session time zone, or null if it does not read."""
     c = _col(c)
-    month, day, year, hour, minute = _parts(c)
-    return F.when(
-        c.rlike(INVOICE_DATE_SHAPE),
-        F.try_make_timestamp(year, month, day, hour, minute, F.lit(0)),
-    )
+    return F.when(c.rlike(INVOICE_DATE_SHAPE), F.try_to_timestamp(c, F.lit(INVOICE_DATE_FORMAT)))
 
 
 def parse_invoice_date_utc(c="InvoiceDate") -> Column:
