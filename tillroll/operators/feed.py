@@ -44,15 +44,12 @@ def parse_lines(feed: DataFrame, carry: list[str] | None = None) -> DataFrame:
 def latest_deliveries(feed: DataFrame) -> DataFrame:
     """Rows of each file's latest delivery, one per (file_name, line_no).
 
-    The window is per file name, so it holds one file's deliveries: bounded by the file size.
+    The latest arrival per file comes from a partial aggregate, and rows are kept with a semi-join
+    on (file_name, arrived_at), so even a file holding a large share of all rows is split over
+    many tasks.
     """
-    latest = F.max("arrived_at").over(Window.partitionBy("file_name"))
-    return (
-        feed.withColumn("_latest", latest)
-        .where(F.col("arrived_at") == F.col("_latest"))
-        .drop("_latest")
-        .dropDuplicates(KEY)
-    )
+    latest = feed.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
+    return feed.join(latest, ["file_name", "arrived_at"], "left_semi").dropDuplicates(KEY)
 
 
 def feed_facts(parsed: DataFrame, carry: list[str]) -> DataFrame:

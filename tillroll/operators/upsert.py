@@ -9,10 +9,10 @@ folder of the upload), so all rows of a file share a partition and a merge rewri
 partitions its deliveries touch, through dynamic partition overwrite.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.feed import feed_facts, parse_lines
+from tillroll.operators.feed import feed_facts, latest_deliveries, parse_lines
 from tillroll.schema import FACT_SCHEMA, FEED_SCHEMA
 from tillroll.sources.workspace import work_dir
 
@@ -34,23 +34,12 @@ def upsert_schema():
     return StructType(fields)
 
 
-def _latest_per_file(deliveries: DataFrame) -> DataFrame:
-    """Stored rows of each file's latest delivery within this batch, copies removed."""
-    latest = F.max("arrived_at").over(Window.partitionBy("file_name"))
-    return (
-        deliveries.withColumn("_latest", latest)
-        .where(F.col("arrived_at") == F.col("_latest"))
-        .drop("_latest")
-        .dropDuplicates(["file_name", "line_no"])
-    )
-
-
 def merge_deliveries(spark: SparkSession, table_path: str, deliveries: DataFrame, exists: bool) -> None:
     """Merge a batch of stored feed rows into the table at ``table_path``.
 
     Only the partitions of the batch's files are read and rewritten.
     """
-    batch = _latest_per_file(deliveries)
+    batch = latest_deliveries(deliveries)
     files = batch.groupBy("file_name").agg(F.max("arrived_at").alias("new_at")).withColumn(
         PART, file_partition(F.col("file_name"))
     )
