@@ -34,6 +34,22 @@ def test_date_rule(spark):
     assert utc == [e for _, e in texts]
 
 
+def test_utc_rule_ignores_session_zone(spark):
+    df = spark.createDataFrame([("7/1/2021 8:05",), ("1/2/2021 8:05",)], "s string")
+    epoch = datetime.datetime(1970, 1, 1)
+    expected = [
+        int((datetime.datetime(2021, 7, 1, 8, 5) - epoch).total_seconds()) * 1_000_000,
+        int((datetime.datetime(2021, 1, 2, 8, 5) - epoch).total_seconds()) * 1_000_000,
+    ]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = [r[0] for r in df.select(F.unix_micros(parse_invoice_date_utc("s"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == expected
+
+
 def test_csv_fields(spark):
     # Invented lines covering quoting, short and long rows and text in number fields.
     lines = [

@@ -44,10 +44,15 @@ def field_count(line: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """Field text with quoted stretches opened up; empty text becomes null."""
+    """Field text with quoted stretches opened up; empty text becomes null.
+
+    Only fields that hold a quote character go through the regular expression.
+    """
     opened = F.regexp_replace(field, QUOTED_STRETCH_CAPTURE, "$1")
     # Every quote left after opening came from a doubled quote inside a stretch.
-    return F.nullif(F.replace(opened, F.lit('""'), F.lit('"')), F.lit(""))
+    opened = F.replace(opened, F.lit('""'), F.lit('"'))
+    plain = F.instr(field, '"') == 0
+    return F.nullif(F.when(plain, field).otherwise(opened), F.lit(""))
 
 
 def whole_int(text: Column) -> Column:

@@ -20,10 +20,6 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _parts(c: Column):
-    return [F.regexp_extract(c, INVOICE_DATE_SHAPE, i).cast("int") for i in range(1, 6)]
-
-
 INVOICE_DATE_FORMAT = "M/d/yyyy H:mm"
 
 
@@ -34,13 +30,11 @@ def parse_invoice_date(c="InvoiceDate") -> Column:
 
 
 def parse_invoice_date_utc(c="InvoiceDate") -> Column:
-    """Like :func:`parse_invoice_date`, but the wall clock is read as UTC whatever the session zone."""
-    c = _col(c)
-    month, day, year, hour, minute = _parts(c)
-    return F.when(
-        c.rlike(INVOICE_DATE_SHAPE),
-        F.try_make_timestamp(year, month, day, hour, minute, F.lit(0), F.lit("UTC")),
-    )
+    """Like :func:`parse_invoice_date`, but the wall clock is read as UTC whatever the session zone.
+
+    The session-zone parse is shifted by the session zone's offset at that wall-clock time.
+    """
+    return F.from_utc_timestamp(parse_invoice_date(c), F.current_timezone())
 
 
 def invoice_year(ts="InvoiceDate") -> Column:

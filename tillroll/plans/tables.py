@@ -11,14 +11,26 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(join_path(data_dir, f"{name}.parquet"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores (for example one large
+    Parquet row group) round-robin over the cores, so the per-line parsing after it runs in
+    parallel. A scan with enough splits is returned unchanged. Filters and column pruning still
+    reach the scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw invoice lines, the eight raw columns."""
-    return table(spark, data_dir, "invoice_lines").select(*RAW_COLUMNS)
+    return spread(table(spark, data_dir, "invoice_lines").select(*RAW_COLUMNS))
 
 
 def line_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored lines of delivered CSV files."""
-    return table(spark, data_dir, "line_files").select(*FEED_SCHEMA.fieldNames())
+    return spread(table(spark, data_dir, "line_files").select(*FEED_SCHEMA.fieldNames()))
 
 
 def customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
