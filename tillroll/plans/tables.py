@@ -13,9 +13,10 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that has fewer splits than the cluster has cores (for example one large
-    Parquet row group) round-robin over the cores, so the per-line parsing after it runs in
-    parallel. A scan with enough splits is returned unchanged. Filters and column pruning still
-    reach the scan below the repartition.
+    Parquet row group) round-robin over the cores, so CPU-heavy per-line work after it (CSV field
+    splitting) runs in parallel. A scan with enough splits is returned unchanged. Filters and
+    column pruning still reach the scan below the repartition. Not used where the per-line work
+    is lighter than the shuffle it would add.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
@@ -25,11 +26,11 @@ def spread(df: DataFrame) -> DataFrame:
 
 def invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw invoice lines, the eight raw columns."""
-    return spread(table(spark, data_dir, "invoice_lines").select(*RAW_COLUMNS))
+    return table(spark, data_dir, "invoice_lines").select(*RAW_COLUMNS)
 
 
 def line_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored lines of delivered CSV files."""
+    """Stored lines of delivered CSV files, spread over the cores (parsing them is CPU-heavy)."""
     return spread(table(spark, data_dir, "line_files").select(*FEED_SCHEMA.fieldNames()))
 
 
