@@ -38,10 +38,15 @@ def direction(c="MoM_Growth_Pct"):
     return F.when(col >= 0, F.lit("up")).when(col < 0, F.lit("down"))
 
 
+def defined_growth(growth: DataFrame) -> DataFrame:
+    """Drop months whose growth is undefined (the first month, after a zero month, null totals)."""
+    return growth.na.drop(subset=["MoM_Growth_Pct"])
+
+
 def chart_mom_growth(growth: DataFrame) -> DataFrame:
     """Months with defined growth only."""
     return (
-        growth.na.drop(subset=["MoM_Growth_Pct"])
+        defined_growth(growth)
         .orderBy(*month_order())
         .select(
             period_label().alias("Period"),

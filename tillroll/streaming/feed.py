@@ -299,3 +299,21 @@ def run_available(
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+
+
+def start_continuous(
+    spark: SparkSession,
+    landing_dir: str,
+    job: FeedJob,
+    checkpoint: str,
+    interval: str = "1 minute",
+    max_files_per_trigger: int | None = None,
+):
+    """Start processing files as they land, one micro-batch per ``interval``; returns the query."""
+    return (
+        feed_stream(spark, landing_dir, max_files_per_trigger)
+        .writeStream.foreachBatch(job)
+        .option("checkpointLocation", checkpoint)
+        .trigger(processingTime=interval)
+        .start()
+    )
