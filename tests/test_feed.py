@@ -8,7 +8,7 @@ import tempfile
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tests import feed_reference as ref
+from tests import feed_rules as ref
 from tillroll.operators import feed, upsert
 from tillroll.plans import feed as feed_jobs
 
