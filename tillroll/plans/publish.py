@@ -5,6 +5,7 @@ chart tables are made from the stored copies, so no report is computed twice. Gr
 from the stored monthly report rather than from the lines.
 """
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,10 +63,23 @@ def _count_rows(spark: SparkSession, paths: dict[str, str], label: str) -> DataF
     return reduce(DataFrame.unionAll, counts)
 
 
+def run_concurrently(tasks: dict, workers: int = 4) -> dict:
+    """Run independent Spark actions from a few driver threads so their stages share the cluster.
+
+    Each task is a function of no arguments; the results come back by name. An error in any task
+    is raised here.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def publish(spark: SparkSession, fact_path: str, out_dir: str) -> dict[str, str]:
     """Write every report as Parquet under ``out_dir/parquet`` and CSV under ``out_dir/csv``.
 
-    Returns the Parquet path of each report.
+    The six reports computed from the facts are written concurrently; growth is then derived from
+    the stored monthly report, and the CSV exports are made from the stored copies. Returns the
+    Parquet path of each report.
     """
     facts = invoices.read_facts(spark, fact_path)
     paths = {name: join_path(out_dir, "parquet", name) for name in REPORTS}
@@ -78,9 +92,18 @@ def publish(spark: SparkSession, fact_path: str, out_dir: str) -> dict[str, str]
         "top_customers": lambda: reports.top_customers(facts),
         "mom_growth": lambda: reports.mom_growth(spark.read.parquet(paths["monthly_sales"])),
     }
-    for name in REPORTS:
-        write_report(builders[name](), paths[name])
-        export_csv(spark.read.parquet(paths[name]), join_path(out_dir, "csv", name), report_order(name))
+    def store(name):
+        return lambda: write_report(builders[name](), paths[name])
+
+    def export(name):
+        return lambda: export_csv(
+            spark.read.parquet(paths[name]), join_path(out_dir, "csv", name), report_order(name)
+        )
+
+    first = [name for name in REPORTS if name != "mom_growth"]
+    run_concurrently({name: store(name) for name in first})
+    store("mom_growth")()
+    run_concurrently({name: export(name) for name in REPORTS})
     return paths
 
 
@@ -107,10 +130,13 @@ def chart_tables(spark: SparkSession, report_paths: dict[str, str]) -> dict[str,
 
 def write_chart_tables(spark: SparkSession, report_paths: dict[str, str], out_dir: str) -> dict[str, str]:
     """Replace each chart table under ``out_dir``; returns their paths."""
-    paths = {}
-    for name, df in chart_tables(spark, report_paths).items():
-        paths[name] = join_path(out_dir, name)
-        write_report(df, paths[name])
+    tables = chart_tables(spark, report_paths)
+    paths = {name: join_path(out_dir, name) for name in tables}
+
+    def store(name):
+        return lambda: write_report(tables[name], paths[name])
+
+    run_concurrently({name: store(name) for name in tables})
     return paths
 
 

@@ -18,10 +18,13 @@ def spread(df: DataFrame) -> DataFrame:
     column pruning still reach the scan below the repartition. Not used where the per-line work
     is lighter than the shuffle it would add.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (such as Spark Connect) keep the scan as it is.
         return df
-    return df.repartition(cores)
+    return df if splits >= cores else df.repartition(cores)
 
 
 def invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
