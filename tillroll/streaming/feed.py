@@ -208,12 +208,21 @@ class FeedJob:
             self._daily(on_time, batch_id, new_state)
         write_arrival_state(spark, new_state, self.path("arrivals"), batch_id)
 
+    def _last_batch(self, before: int) -> int | None:
+        """The latest batch id below ``before``; every batch writes exactly one arrival-state row."""
+        earlier = earlier_batches(self.spark, self.path("arrivals"), before)
+        return None if earlier is None else earlier.agg(F.max(BATCH)).first()[0]
+
     def _previous(self, name: str, batch_id: int) -> DataFrame | None:
-        earlier = earlier_batches(self.spark, self.path(name), batch_id)
-        if earlier is None:
+        """The snapshot ``name`` written by the latest batch before ``batch_id`` (None if none).
+
+        A snapshot with no rows writes no files, so it is looked up by that batch's id rather than
+        by the newest files present.
+        """
+        last = self._last_batch(batch_id)
+        if last is None or not path_exists(self.spark, self.path(name)):
             return None
-        last = earlier.agg(F.max(BATCH)).first()[0]
-        return None if last is None else earlier.where(F.col(BATCH) == last).drop(BATCH)
+        return self.spark.read.parquet(self.path(name)).where(F.col(BATCH) == last).drop(BATCH)
 
     def _monthly(self, on_time: DataFrame, batch_id: int) -> None:
         """Cumulative revenue and lines per event month, one small snapshot per batch."""
