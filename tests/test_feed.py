@@ -124,3 +124,45 @@ def test_latest_deliveries_one_row_per_key(spark, odd_dir):
     latest = feed.latest_deliveries(lines)
     assert latest.count() == latest.select("file_name", "line_no").distinct().count()
     assert latest.where(F.col("line_no") == 1).count() == lines.select("file_name").distinct().count()
+
+
+def _feed(spark, rows):
+    return spark.createDataFrame(rows, "file_name string, arrived_at timestamp, line_no int, line string")
+
+
+def test_upsert_redelivery_that_empties_a_day(spark):
+    """Invented deliveries: a file replaced by a version whose only line is cancelled."""
+    t1 = datetime.datetime(2023, 6, 25, 3, 0)
+    t2 = datetime.datetime(2023, 6, 28, 3, 0)
+    name = "drops/2023/06/24/store001-000.csv"
+    header = ",".join(ref.FIELDS)
+    first = _feed(spark, [
+        (name, t1, 1, header),
+        (name, t1, 2, "9001,A1,RED MUG,2,6/24/2023 9:00,5.0,10001,Albarre"),
+        (name, t1, 3, "9001,B2,BLUE MUG,1,6/24/2023 9:00,4.0,10001,Albarre"),
+    ])
+    second = _feed(spark, [
+        (name, t2, 1, header),
+        (name, t2, 2, "C9001,A1,RED MUG,-2,6/24/2023 9:00,5.0,10001,Albarre"),
+    ])
+    path = tempfile.mkdtemp(prefix="upsert-") + "/t"
+    upsert.merge_deliveries(spark, path, first, exists=False)
+    assert upsert.read_upserted(spark, path).count() == 2
+    upsert.merge_deliveries(spark, path, second, exists=True)
+    assert upsert.read_upserted(spark, path).count() == 0
+    # The older delivery applied again after the newer one changes nothing.
+    upsert.merge_deliveries(spark, path, first, exists=True)
+    assert upsert.read_upserted(spark, path).count() == 0
+    # Both deliveries in one batch: the later one wins.
+    both = tempfile.mkdtemp(prefix="upsert-") + "/t"
+    upsert.merge_deliveries(spark, both, first.unionByName(second), exists=False)
+    assert upsert.read_upserted(spark, both).count() == 0
+
+
+def test_upsert_reads_only_touched_days(spark, odd_dir):
+    lines = spark.read.parquet(os.path.join(odd_dir, "line_files.parquet"))
+    path = tempfile.mkdtemp(prefix="upsert-") + "/t"
+    upsert.merge_in_order(spark, lines, 1, path)
+    scan = upsert._read_parts(spark, path, upsert.upsert_schema(), ["2023-06-24"])
+    plan = scan._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(file_part" in plan and "2023-06-24" in plan

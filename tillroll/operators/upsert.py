@@ -5,12 +5,15 @@ no longer passes cleaning disappear. Each file keeps the rows of its latest deli
 so applying a delivery twice, or an older one after a newer one, changes nothing.
 
 The table is partitioned by a key derived from the file name (by default the ``yyyy/MM/dd``
-folder of the upload), so all rows of a file share a partition and a merge rewrites only the
-partitions its deliveries touch, through dynamic partition overwrite.
+folder of the upload), so all rows of a file share a partition and a merge reads and rewrites only
+the partitions its deliveries touch, through dynamic partition overwrite. A small ledger table next
+to it records which delivery of each file was applied, so an older delivery arriving after a newer
+one (even one with no clean lines) changes nothing.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillroll.operators.feed import feed_facts, latest_deliveries, parse_lines
 from tillroll.schema import FACT_SCHEMA, FEED_SCHEMA
@@ -27,49 +30,93 @@ def file_partition(file_name: Column) -> Column:
 
 
 def upsert_schema():
-    from pyspark.sql.types import StructType
-
     fields = [FEED_SCHEMA["file_name"], FEED_SCHEMA["line_no"], FEED_SCHEMA["arrived_at"]]
     fields += list(FACT_SCHEMA.fields)
     return StructType(fields)
 
 
+LEDGER_SCHEMA = StructType(
+    [FEED_SCHEMA["file_name"], FEED_SCHEMA["arrived_at"], StructField(PART, StringType(), True)]
+)
+
+
+def ledger_path(table_path: str) -> str:
+    """Where the applied delivery of every file is recorded, next to the table."""
+    return table_path.rstrip("/") + "_deliveries"
+
+
+def _with_part(schema: StructType) -> StructType:
+    return StructType([*schema.fields, StructField(PART, StringType(), True)])
+
+
+def _read_parts(spark: SparkSession, path: str, schema: StructType, parts: list[str]) -> DataFrame:
+    """Rows of the named partitions only; the declared partition column lets the scan prune."""
+    return spark.read.schema(_with_part(schema)).parquet(path).where(F.col(PART).isin(parts))
+
+
+def _write_parts(df: DataFrame, path: str) -> None:
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(PART)
+        .parquet(path)
+    )
+
+
 def merge_deliveries(spark: SparkSession, table_path: str, deliveries: DataFrame, exists: bool) -> None:
     """Merge a batch of stored feed rows into the table at ``table_path``.
 
-    Only the partitions of the batch's files are read and rewritten.
+    For every file in the batch, its latest delivery here replaces the table's rows of that file
+    unless the ledger already holds a later delivery. Only the upload-day partitions of the
+    batch's files are read and rewritten. A partition left without rows gets one placeholder row
+    (null file_name) so that the rewrite still replaces it; readers skip it.
     """
     batch = latest_deliveries(deliveries)
     files = batch.groupBy("file_name").agg(F.max("arrived_at").alias("new_at")).withColumn(
         PART, file_partition(F.col("file_name"))
     )
+    # The batch's upload days: bounded by the batch, used to prune both tables.
+    parts = [r[0] for r in files.select(PART).distinct().collect()]
     incoming = feed_facts(parse_lines(batch), CARRY).withColumn(PART, file_partition(F.col("file_name")))
+    schema = upsert_schema()
     if exists:
-        current = read_upserted(spark, table_path).withColumn(PART, file_partition(F.col("file_name")))
-        touched = current.join(files.select(PART).distinct(), PART, "left_semi")
-        held = touched.groupBy("file_name").agg(F.max("arrived_at").alias("old_at"))
-        decide = files.join(held, "file_name", "full_outer").select(
-            "file_name",
-            (F.col("old_at").isNull() | (F.col("new_at") >= F.col("old_at"))).alias("take_new"),
+        ledger = _read_parts(spark, ledger_path(table_path), LEDGER_SCHEMA, parts)
+        current = _read_parts(spark, table_path, schema, parts).where(F.col("file_name").isNotNull())
+        decide = files.join(
+            ledger.select("file_name", F.col("arrived_at").alias("old_at")), "file_name", "left"
+        ).where(F.col("old_at").isNull() | (F.col("new_at") >= F.col("old_at")))
+        winners = decide.select("file_name")
+        merged = current.join(winners, "file_name", "left_anti").unionByName(
+            incoming.join(winners, "file_name", "left_semi")
+        )
+        new_ledger = ledger.join(winners, "file_name", "left_anti").unionByName(
+            decide.select("file_name", F.col("new_at").alias("arrived_at"), PART)
         )
-        keep_old = touched.join(decide.where("take_new"), "file_name", "left_anti")
-        take_new = incoming.join(decide.where("take_new").select("file_name"), "file_name", "left_semi")
-        merged = keep_old.unionByName(take_new)
     else:
         merged = incoming
-    # Cut the lineage from the files being replaced before overwriting them.
-    staged = merged.select(*upsert_schema().fieldNames(), PART).checkpoint()
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PART)
-        .parquet(table_path)
+        new_ledger = files.select("file_name", F.col("new_at").alias("arrived_at"), PART)
+    placeholders = spark.createDataFrame([(p,) for p in parts], f"{PART} string").join(
+        merged.select(PART).distinct(), PART, "left_anti"
     )
+    for field in schema.fields:
+        placeholders = placeholders.withColumn(field.name, F.lit(None).cast(field.dataType))
+    # Cut the lineage from the files being replaced before overwriting them.
+    staged = merged.select(*schema.fieldNames(), PART).unionByName(
+        placeholders.select(*schema.fieldNames(), PART)
+    ).checkpoint()
+    staged_ledger = new_ledger.select(*LEDGER_SCHEMA.fieldNames()).checkpoint()
+    _write_parts(staged, table_path)
+    _write_parts(staged_ledger, ledger_path(table_path))
 
 
 def read_upserted(spark: SparkSession, table_path: str) -> DataFrame:
     schema = upsert_schema()
-    return spark.read.schema(schema).parquet(table_path).select(*schema.fieldNames())
+    return (
+        spark.read.schema(schema)
+        .parquet(table_path)
+        .where(F.col("file_name").isNotNull())
+        .select(*schema.fieldNames())
+    )
 
 
 def merge_in_order(spark: SparkSession, feed: DataFrame, batches: int, table_path: str | None = None) -> str:
