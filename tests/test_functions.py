@@ -2,6 +2,8 @@
 
 import datetime
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tillroll.functions.csvline import raw_fields, typed_raw_columns
@@ -74,3 +76,16 @@ def test_money_sum_is_exact_and_order_free(spark):
     assert df.agg(money_sum("v")).first()[0] == 0.0
     assert df.repartition(3).agg(money_sum("v")).first()[0] == 0.0
     assert spark.createDataFrame([(None,)], "v double").agg(money_sum("v")).first()[0] is None
+
+
+def test_strict_date_rule_raises_on_bad_text(spark):
+    df = spark.createDataFrame([("1/2/2021 8:05",), ("2021-01-02 08:05",)], "s string")
+    ansi = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+        with pytest.raises(Exception):
+            df.select(parse_invoice_date("s", strict=True)).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+    iso = [r[0] for r in df.select(parse_invoice_date("s", fmt="yyyy-MM-dd HH:mm")).collect()]
+    assert iso == [None, datetime.datetime(2021, 1, 2, 8, 5)]

@@ -23,10 +23,18 @@ def _col(c) -> Column:
 INVOICE_DATE_FORMAT = "M/d/yyyy H:mm"
 
 
-def parse_invoice_date(c="InvoiceDate") -> Column:
-    """Timestamp of an ``M/d/yyyy H:mm`` text in the session time zone, or null if it does not read."""
+def parse_invoice_date(c="InvoiceDate", fmt: str = INVOICE_DATE_FORMAT, strict: bool = False) -> Column:
+    """Timestamp of an ``M/d/yyyy H:mm`` text in the session time zone, or null if it does not read.
+
+    ``fmt`` reads another datetime pattern (the digit-count shape check applies to the default
+    pattern only). ``strict`` makes text that does not read an error in an ANSI session instead
+    of a null, for loads that must stop on bad dates.
+    """
     c = _col(c)
-    return F.when(c.rlike(INVOICE_DATE_SHAPE), F.try_to_timestamp(c, F.lit(INVOICE_DATE_FORMAT)))
+    if strict:
+        return F.to_timestamp(c, F.lit(fmt))
+    parsed = F.try_to_timestamp(c, F.lit(fmt))
+    return F.when(c.rlike(INVOICE_DATE_SHAPE), parsed) if fmt == INVOICE_DATE_FORMAT else parsed
 
 
 def parse_invoice_date_utc(c="InvoiceDate") -> Column:
