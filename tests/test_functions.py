@@ -89,3 +89,12 @@ def test_strict_date_rule_raises_on_bad_text(spark):
         spark.conf.set("spark.sql.ansi.enabled", ansi)
     iso = [r[0] for r in df.select(parse_invoice_date("s", fmt="yyyy-MM-dd HH:mm")).collect()]
     assert iso == [None, datetime.datetime(2021, 1, 2, 8, 5)]
+
+
+def test_session_sizing(spark, data_dir):
+    from tillroll.session import input_bytes, settings_for
+
+    assert input_bytes(spark, data_dir) > 0
+    big = settings_for(100 * 1024**4)
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    assert settings_for(1)["spark.sql.shuffle.partitions"] == "200"

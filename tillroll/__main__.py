@@ -12,6 +12,8 @@ import importlib
 
 from pyspark.sql import SparkSession
 
+from tillroll.session import size_session
+
 
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="python -m tillroll", description=__doc__.split("\n")[1])
@@ -19,10 +21,17 @@ def main(argv=None) -> None:
     parser.add_argument("data_dir", help="folder holding the input tables as Parquet")
     parser.add_argument("--out", help="store the result as Parquet here instead of printing it")
     parser.add_argument("--rows", type=int, default=20, help="rows to print")
+    parser.add_argument(
+        "--size-to-input",
+        action="store_true",
+        help="size shuffle partitions and file splits to the input folder",
+    )
     args = parser.parse_args(argv)
     module_name, _, func_name = args.job.rpartition(".")
     job = getattr(importlib.import_module(f"tillroll.plans.{module_name}"), func_name)
     spark = SparkSession.builder.appName(f"tillroll {args.job}").getOrCreate()
+    if args.size_to_input:
+        size_session(spark, args.data_dir)
     df = job(spark, args.data_dir)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
