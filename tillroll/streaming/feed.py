@@ -5,12 +5,14 @@ are read as a file stream in arrival order. Every micro-batch goes through ``for
 
 1. **First delivery only.** Each (file_name, line_no) is taken once, from its earliest delivery.
    Within a batch the earliest copy wins; keys taken by earlier batches are removed with an
-   anti-join against the ``seen`` table, read only for the upload-day partitions this batch touches.
+   anti-join against the ``seen`` table, read only for the (upload day, file bucket) partitions
+   of this batch's files.
 2. **Outputs** depend on the job: the first deliveries themselves, typed fact rows, or event-time
    revenue with a lateness rule.
 
-Every table a batch writes is partitioned by its batch id and written with dynamic partition
-overwrite, and every batch reads only state of earlier batch ids. When a run stops part-way,
+Every output a batch writes is partitioned by its batch id and written with dynamic partition
+overwrite, and every batch reads only state of earlier batch ids (the seen table keeps the batch
+id as a column and is rewritten per touched partition). When a run stops part-way,
 Spark replays the unfinished batch with the same id and the same input, which rewrites the same
 partitions: results neither lose nor repeat lines across restarts. Progress (source offsets) is
 kept in the query's checkpoint folder.
@@ -26,6 +28,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from tillroll.functions.dates import invoice_month, invoice_year
 from tillroll.functions.money import money_sum_exact
@@ -71,24 +74,67 @@ def earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame
     return spark.read.parquet(path).where(F.col(BATCH) < batch_id)
 
 
-def first_deliveries(spark: SparkSession, batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
+SEEN_BUCKETS = 64
+
+
+def seen_schema() -> StructType:
+    return StructType(
+        [
+            FEED_SCHEMA["file_name"],
+            FEED_SCHEMA["line_no"],
+            StructField(BATCH, LongType(), True),
+            StructField(PART, StringType(), True),
+            StructField("file_bucket", IntegerType(), True),
+        ]
+    )
+
+
+def first_deliveries(
+    spark: SparkSession, batch: DataFrame, seen_path: str, batch_id: int, buckets: int = SEEN_BUCKETS
+) -> DataFrame:
     """Rows of keys never taken before, each from its earliest delivery in this batch.
 
-    Records the taken keys under ``seen_path`` and returns them checkpointed.
+    Taken keys are kept in the ``seen`` table, partitioned by upload day and a hash bucket of the
+    file name. A batch reads and rewrites only the partitions of its own files, so the lookup
+    grows with the batch, not with the history, and every partition stays one set of files. Each
+    key carries the batch that took it: the lookup counts earlier batches only, which makes a
+    replayed batch produce the same rows again.
     """
-    earliest = batch.groupBy(*KEY).agg(
-        F.min_by(F.struct("arrived_at", "line"), "arrived_at").alias("r")
-    ).select(*KEY, "r.arrived_at", "r.line")
-    earliest = earliest.withColumn(PART, file_partition(F.col("file_name")))
-    seen = earlier_batches(spark, seen_path, batch_id)
-    if seen is not None:
-        # The upload-day folders of this batch: bounded by the batch, used to prune the scan.
-        parts = [r[0] for r in earliest.select(PART).distinct().collect()]
-        seen = seen.where(F.col(PART).isin(parts)).select(*KEY)
-        earliest = earliest.join(seen, KEY, "left_anti")
+    bucket = F.pmod(F.xxhash64("file_name"), F.lit(buckets)).cast("int")
+    earliest = (
+        batch.groupBy(*KEY)
+        .agg(F.min_by(F.struct("arrived_at", "line"), "arrived_at").alias("r"))
+        .select(*KEY, "r.arrived_at", "r.line")
+        .withColumn(PART, file_partition(F.col("file_name")))
+        .withColumn("file_bucket", bucket)
+    )
+    # The batch's partitions: bounded by the batch, used to prune the seen table.
+    touched = earliest.select(PART, "file_bucket").distinct().collect()
+    parts = sorted({r[0] for r in touched})
+    buckets_hit = sorted({r[1] for r in touched})
+    known = None
+    if path_exists(spark, seen_path) and touched:
+        known = (
+            spark.read.schema(seen_schema())
+            .parquet(seen_path)
+            .where(F.col(PART).isin(parts) & F.col("file_bucket").isin(buckets_hit))
+        )
+        earlier = known.where(F.col(BATCH) < batch_id).select(*KEY)
+        earliest = earliest.join(earlier, KEY, "left_anti")
     taken = earliest.checkpoint()
-    write_batch(taken.select(*KEY, PART), seen_path, batch_id, by=(PART,))
-    return taken.drop(PART)
+    mine = taken.select(*KEY, F.lit(batch_id).cast("long").alias(BATCH), PART, "file_bucket")
+    merged = mine if known is None else known.unionByName(mine)
+    rewritten = (
+        merged.groupBy(*KEY, PART, "file_bucket").agg(F.min(BATCH).alias(BATCH)).checkpoint()
+    )
+    (
+        rewritten.select(*seen_schema().fieldNames())
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(PART, "file_bucket")
+        .parquet(seen_path)
+    )
+    return taken.drop(PART, "file_bucket")
 
 
 def kept_lines(taken: DataFrame) -> DataFrame:
