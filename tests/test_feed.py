@@ -163,6 +163,7 @@ def test_upsert_reads_only_touched_days(spark, odd_dir):
     lines = spark.read.parquet(os.path.join(odd_dir, "line_files.parquet"))
     path = tempfile.mkdtemp(prefix="upsert-") + "/t"
     upsert.merge_in_order(spark, lines, 1, path)
-    scan = upsert._read_parts(spark, path, upsert.upsert_schema(), ["2023-06-24"])
+    scan = upsert._read_parts(spark, path, upsert.upsert_schema(), ["2023-06-24"], [3])
     plan = scan._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(file_part" in plan and "2023-06-24" in plan
+    assert "file_bucket" in plan.split("PartitionFilters:")[1].split("]")[0]

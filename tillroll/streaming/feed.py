@@ -74,7 +74,8 @@ def earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame
     return spark.read.parquet(path).where(F.col(BATCH) < batch_id)
 
 
-SEEN_BUCKETS = 64
+# File-name buckets per upload day in the seen table; fixed for the life of a job's tables.
+SEEN_BUCKETS = 16
 
 
 def seen_schema() -> StructType:
