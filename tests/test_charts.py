@@ -17,3 +17,8 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
 def test_chart_tables_match_sql(spark, data_dir, job, sql):
     assert_matches(job(spark, data_dir), data_dir, sql, ordered=True)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
+def test_chart_tables_on_odd_rows(spark, odd_dir, job, sql):
+    assert_matches(job(spark, odd_dir), odd_dir, sql, ordered=True)
