@@ -13,6 +13,7 @@ CASES = [
     (customers.top_customers_by_country, customers.TOP_CUSTOMERS_BY_COUNTRY_SQL),
     (customers.top_products_by_country, customers.TOP_PRODUCTS_BY_COUNTRY_SQL),
     (customers.invoice_totals, customers.INVOICE_TOTALS_SQL),
+    (customers.basket_size_by_month, customers.BASKET_SIZE_BY_MONTH_SQL),
     (calendar.country_monthly_sales, calendar.COUNTRY_MONTHLY_SALES_SQL),
     (calendar.mom_growth_by_country, calendar.MOM_GROWTH_BY_COUNTRY_SQL),
     (calendar.year_over_year_growth, calendar.YEAR_OVER_YEAR_GROWTH_SQL),

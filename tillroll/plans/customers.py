@@ -134,3 +134,17 @@ SELECT InvoiceNo, CAST(count(*) AS BIGINT) AS Lines, CAST(sum(Quantity) AS BIGIN
        {money("Revenue")} AS Revenue, min(InvoiceTime) AS FirstTime,
        CAST(count(DISTINCT CustomerID) AS BIGINT) AS Customers
 FROM clean GROUP BY InvoiceNo"""
+
+
+def basket_size_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and distinct products per clean invoice, summarised per month."""
+    return customers.basket_size_by_month(tables.facts(spark, data_dir))
+
+
+BASKET_SIZE_BY_MONTH_SQL = f"""WITH {CLEAN_LINES_CTE},
+i AS (SELECT year(InvoiceTime) AS y, month(InvoiceTime) AS m, InvoiceNo, count(*) AS lines,
+             count(DISTINCT StockCode) AS products
+      FROM clean GROUP BY ALL)
+SELECT CAST(y AS INT) AS Year, CAST(m AS INT) AS Month, CAST(count(*) AS BIGINT) AS Invoices,
+       avg(lines) AS AvgLines, avg(products) AS AvgProducts, CAST(max(products) AS BIGINT) AS MaxProducts
+FROM i GROUP BY ALL ORDER BY Year NULLS FIRST, Month NULLS FIRST"""
