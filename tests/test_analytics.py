@@ -32,6 +32,7 @@ CASES = [
     (catalog.description_variants, catalog.DESCRIPTION_VARIANTS_SQL),
     (catalog.account_country_mismatch, catalog.ACCOUNT_COUNTRY_MISMATCH_SQL),
     (catalog.unknown_stock_codes, catalog.UNKNOWN_STOCK_CODES_SQL),
+    (catalog.customer_lifetime_value, catalog.CUSTOMER_LIFETIME_VALUE_SQL),
 ]
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import invoice_month, invoice_year
 from tillroll.functions.money import money_sum, money_sum_exact, to_money
-from tillroll.operators.ranking import top_k
+from tillroll.operators.ranking import global_positions, top_k
 from tillroll.schema import RAW_COLUMNS
 
 # The product catalogue is a fixed list of a few thousand codes; broadcast it up to this size.
@@ -138,3 +138,39 @@ def unknown_stock_codes(facts: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     codes = bounded_broadcast(catalog.select("StockCode"), CATALOG_BROADCAST_ROWS)
     return per.join(codes, "StockCode", "left_anti")
+
+
+def customer_lifetime_value(facts: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per customer: revenue to date, purchase span, active months, average monthly revenue, and
+    the rank by revenue within the account segment (null segment is its own group).
+
+    The rank comes from one distributed global ranking over (segment, revenue, id) minus each
+    segment's first position, so a segment holding most customers is never sorted in one task.
+    """
+    dated = F.col("InvoiceDate").isNotNull()
+    per = facts.groupBy("CustomerID").agg(
+        money_sum("Revenue").alias("TotalRevenue"),
+        F.min(F.when(dated, F.to_date("InvoiceDate"))).alias("FirstPurchase"),
+        F.max(F.when(dated, F.to_date("InvoiceDate"))).alias("LastPurchase"),
+        F.count_distinct(F.when(dated, invoice_year() * 12 + invoice_month())).alias("ActiveMonths"),
+    )
+    with_segment = per.join(accounts.select("CustomerID", "segment"), "CustomerID", "left")
+    order = [F.asc_nulls_last("segment"), F.desc_nulls_last("TotalRevenue"), F.asc("CustomerID")]
+    ranked = global_positions(with_segment, order, "_pos")
+    # One row per segment: the position where each segment starts.
+    starts = ranked.groupBy(F.col("segment").alias("_segment")).agg(F.min("_pos").alias("_start"))
+    return (
+        ranked.join(starts, F.col("segment").eqNullSafe(F.col("_segment")), "inner")
+        .select(
+            "CustomerID",
+            "segment",
+            "TotalRevenue",
+            "FirstPurchase",
+            "LastPurchase",
+            "ActiveMonths",
+            F.try_divide(F.col("TotalRevenue"), F.col("ActiveMonths").cast("double")).alias(
+                "AvgMonthlyRevenue"
+            ),
+            (F.col("_pos") - F.col("_start") + 1).cast("int").alias("SegmentRank"),
+        )
+    )

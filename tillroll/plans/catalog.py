@@ -97,3 +97,22 @@ SELECT StockCode, CAST(count(*) AS BIGINT) AS Lines, {money("Revenue")} AS Reven
        CAST(count(DISTINCT Description) AS BIGINT) AS Descriptions
 FROM clean c WHERE NOT EXISTS (SELECT 1 FROM stock_catalog s WHERE s.StockCode = c.StockCode)
 GROUP BY StockCode"""
+
+
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue to date, span, active months and rank within segment per customer."""
+    return catalog.customer_lifetime_value(
+        tables.facts(spark, data_dir), tables.customer_accounts(spark, data_dir)
+    )
+
+
+CUSTOMER_LIFETIME_VALUE_SQL = f"""WITH {CLEAN_LINES_CTE},
+p AS (SELECT c.CustomerID, a.segment, {money("Revenue")} AS TotalRevenue,
+             min(CAST(InvoiceTime AS DATE)) AS FirstPurchase, max(CAST(InvoiceTime AS DATE)) AS LastPurchase,
+             CAST(count(DISTINCT year(InvoiceTime) * 12 + month(InvoiceTime)) AS BIGINT) AS ActiveMonths
+      FROM clean c LEFT JOIN customer_accounts a ON a.CustomerID = c.CustomerID GROUP BY ALL)
+SELECT CustomerID, segment, TotalRevenue, FirstPurchase, LastPurchase, ActiveMonths,
+       TotalRevenue / nullif(ActiveMonths, 0) AS AvgMonthlyRevenue,
+       CAST(row_number() OVER (PARTITION BY segment ORDER BY TotalRevenue DESC NULLS LAST, CustomerID)
+            AS INT) AS SegmentRank
+FROM p"""
