@@ -33,6 +33,7 @@ CASES = [
     (catalog.account_country_mismatch, catalog.ACCOUNT_COUNTRY_MISMATCH_SQL),
     (catalog.unknown_stock_codes, catalog.UNKNOWN_STOCK_CODES_SQL),
     (catalog.customer_lifetime_value, catalog.CUSTOMER_LIFETIME_VALUE_SQL),
+    (catalog.price_changes, catalog.PRICE_CHANGES_SQL),
 ]
 
 

@@ -6,11 +6,11 @@ The catalogue is broadcast only after its size has been checked; the account mas
 data and is joined with a shuffle (adaptive execution splits a skewed key).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import invoice_month, invoice_year
-from tillroll.functions.money import money_sum, money_sum_exact, to_money
+from tillroll.functions.money import money_sum, money_sum_exact, pct_change, to_money
 from tillroll.operators.ranking import global_positions, top_k
 from tillroll.schema import RAW_COLUMNS
 
@@ -174,3 +174,41 @@ def customer_lifetime_value(facts: DataFrame, accounts: DataFrame) -> DataFrame:
             (F.col("_pos") - F.col("_start") + 1).cast("int").alias("SegmentRank"),
         )
     )
+
+
+def price_changes(facts: DataFrame) -> DataFrame:
+    """Months in which a stock code's modal unit price differs from its previous month present.
+
+    The modal price of a (code, month) is the non-null UnitPrice on most clean dated lines, the
+    lower price on a tie. Counts per price are aggregated first and the mode is a top-1 per group,
+    so a popular code never lands in one task as lines; the change is a lag over that code's
+    months (at most one row per month).
+    """
+    months = [invoice_year().alias("Year"), invoice_month().alias("Month")]
+    counted = (
+        facts.where(F.col("InvoiceDate").isNotNull() & F.col("UnitPrice").isNotNull())
+        .groupBy("StockCode", *months, "UnitPrice")
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+    by_count = Window.partitionBy("StockCode", "Year", "Month").orderBy(
+        F.desc("lines"), F.asc("UnitPrice")
+    )
+    modal = (
+        counted.withColumn("_rank", F.row_number().over(by_count))
+        .where(F.col("_rank") == 1)
+        .select("StockCode", "Year", "Month", F.col("UnitPrice").alias("ModalPrice"))
+    )
+    prev = F.lag("ModalPrice").over(Window.partitionBy("StockCode").orderBy("Year", "Month"))
+    return (
+        modal.withColumn("PrevModalPrice", prev)
+        .where(F.col("PrevModalPrice").isNotNull() & (F.col("ModalPrice") != F.col("PrevModalPrice")))
+        .select(
+            "StockCode",
+            "Year",
+            "Month",
+            "PrevModalPrice",
+            "ModalPrice",
+            pct_change("ModalPrice", "PrevModalPrice").alias("ChangePct"),
+        )
+        .orderBy(F.asc_nulls_last("StockCode"), "Year", "Month")
+    )

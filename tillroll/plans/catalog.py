@@ -116,3 +116,21 @@ SELECT CustomerID, segment, TotalRevenue, FirstPurchase, LastPurchase, ActiveMon
        CAST(row_number() OVER (PARTITION BY segment ORDER BY TotalRevenue DESC NULLS LAST, CustomerID)
             AS INT) AS SegmentRank
 FROM p"""
+
+
+def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a stock code's modal unit price changed from its previous month."""
+    return catalog.price_changes(tables.facts(spark, data_dir))
+
+
+PRICE_CHANGES_SQL = f"""WITH {CLEAN_LINES_CTE},
+c AS (SELECT StockCode, CAST(year(InvoiceTime) AS INT) AS Year, CAST(month(InvoiceTime) AS INT) AS Month,
+             UnitPrice, count(*) AS lines
+      FROM clean WHERE InvoiceTime IS NOT NULL AND UnitPrice IS NOT NULL GROUP BY ALL),
+m AS (SELECT StockCode, Year, Month, UnitPrice AS ModalPrice FROM (
+        SELECT *, row_number() OVER (PARTITION BY StockCode, Year, Month ORDER BY lines DESC, UnitPrice)
+          AS rn FROM c) WHERE rn = 1),
+l AS (SELECT *, lag(ModalPrice) OVER (PARTITION BY StockCode ORDER BY Year, Month) AS PrevModalPrice FROM m)
+SELECT StockCode, Year, Month, PrevModalPrice, ModalPrice,
+       (ModalPrice - PrevModalPrice) / nullif(PrevModalPrice, 0) * 100 AS ChangePct
+FROM l WHERE PrevModalPrice IS NOT NULL AND ModalPrice <> PrevModalPrice"""
