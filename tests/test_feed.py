@@ -167,3 +167,10 @@ def test_upsert_reads_only_touched_days(spark, odd_dir):
     plan = scan._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(file_part" in plan and "2023-06-24" in plan
     assert "file_bucket" in plan.split("PartitionFilters:")[1].split("]")[0]
+
+
+def test_late_file_summary_matches_sql(spark, odd_dir, data_dir):
+    from tests.oracle import assert_matches
+
+    for d in (data_dir, odd_dir):
+        assert_matches(feed_jobs.late_file_summary(spark, d), d, feed_jobs.LATE_FILE_SUMMARY_SQL, ordered=True)

@@ -93,3 +93,41 @@ def delivery_audit(feed: DataFrame) -> DataFrame:
         "LatestInvoiceTime",
         lag_hours.alias("LagHours"),
     )
+
+
+def late_file_summary(feed: DataFrame, late_days: int = 2) -> DataFrame:
+    """Per store and month of the upload day: files, re-deliveries and files whose first delivery
+    landed more than ``late_days`` days after their day ended (UTC).
+
+    Store and day come from the file name (``storeNNN`` and the ``yyyy/MM/dd`` folder); files
+    without them form null groups. Deliveries are distinct (file_name, arrived_at) pairs.
+    """
+    deliveries = feed.select("file_name", "arrived_at").distinct()
+    per_file = deliveries.groupBy("file_name").agg(
+        F.min("arrived_at").alias("first_at"), F.count(F.lit(1)).alias("deliveries")
+    )
+    day_text = F.regexp_extract("file_name", r"(\d{4}/\d{2}/\d{2})", 1)
+    day = F.when(day_text != "", F.try_to_timestamp(day_text, F.lit("yyyy/MM/dd"))).cast("date")
+    store = F.regexp_extract("file_name", r"store(\d+)", 1)
+    day_end_micros = (F.unix_date(F.col("day")) + 1).cast("long") * F.lit(86_400_000_000)
+    late = (F.unix_micros("first_at") - day_end_micros) > F.lit(late_days * 86_400_000_000)
+    placed = per_file.select(
+        F.when(store != "", store).alias("Store"),
+        F.col("deliveries"),
+        "first_at",
+        day.alias("day"),
+    )
+    return (
+        placed.groupBy(
+            "Store",
+            F.year("day").cast("int").alias("Year"),
+            F.month("day").cast("int").alias("Month"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("Files"),
+            (F.sum("deliveries") - F.count(F.lit(1))).alias("Redeliveries"),
+            F.count_if(F.coalesce(late, F.lit(False))).alias("LateFiles"),
+        )
+        .withColumn("LateSharePct", F.col("LateFiles") / F.col("Files") * F.lit(100.0))
+        .orderBy(F.asc_nulls_last("Store"), F.asc_nulls_first("Year"), F.asc_nulls_first("Month"))
+    )

@@ -56,3 +56,23 @@ def upsert_redelivered_files(spark: SparkSession, data_dir: str, batches: int =
     """Merge all deliveries, in arrival order, into a table keyed by file and line."""
     path = upsert.merge_in_order(spark, tables.line_files(spark, data_dir), batches)
     return upsert.read_upserted(spark, path)
+
+
+def late_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files, re-deliveries and late files per store and month of the upload day."""
+    return feed.late_file_summary(tables.line_files(spark, data_dir))
+
+
+LATE_FILE_SUMMARY_SQL = r"""WITH d AS (SELECT DISTINCT file_name, arrived_at FROM line_files),
+f AS (SELECT file_name, min(arrived_at) AS first_at, count(*) AS deliveries FROM d GROUP BY file_name),
+p AS (SELECT nullif(regexp_extract(file_name, 'store(\d+)', 1), '') AS Store, deliveries, first_at,
+             CAST(try_strptime(nullif(regexp_extract(file_name, '(\d{4}/\d{2}/\d{2})', 1), ''), '%Y/%m/%d')
+                  AS DATE) AS day
+      FROM f)
+SELECT Store, CAST(year(day) AS INT) AS Year, CAST(month(day) AS INT) AS Month,
+       CAST(count(*) AS BIGINT) AS Files, CAST(sum(deliveries) - count(*) AS BIGINT) AS Redeliveries,
+       CAST(count_if(epoch_us(first_at) - (day - DATE '1970-01-01' + 1) * 86400000000 > 2 * 86400000000)
+            AS BIGINT) AS LateFiles,
+       count_if(epoch_us(first_at) - (day - DATE '1970-01-01' + 1) * 86400000000 > 2 * 86400000000)
+         / count(*) * 100 AS LateSharePct
+FROM p GROUP BY ALL ORDER BY Store NULLS LAST, Year NULLS FIRST, Month NULLS FIRST"""
