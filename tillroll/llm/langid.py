@@ -43,6 +43,8 @@ def _symbols(data: bytes, symbol: np.ndarray, order: int) -> np.ndarray:
 def train(samples: dict[str, list[str]], order: int = 3) -> Model:
     """A model from sample texts of each language; contexts are ``order`` (at most 3) bytes long."""
     languages = sorted(samples)
+    if not languages:
+        return Model([], np.zeros(256, np.uint8), np.zeros(1, np.int32), np.zeros((1, SYMBOLS, 0), np.float32))
     seen = np.bincount(np.frombuffer("".join(t for l in languages for t in samples[l]).encode(), np.uint8), minlength=256)
     symbol = np.full(256, SYMBOLS - 1, np.uint8)
     frequent = np.argsort(-seen, kind="stable")[: SYMBOLS - 2]

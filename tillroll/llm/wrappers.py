@@ -32,6 +32,8 @@ TOKEN = re.compile(
 )
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
+#: Elements nested deeper than this are taken as empty, and their content as their parent's.
+DEEPEST = 150
 #: Elements that never have content.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that hold other blocks; an article is one of them.
@@ -114,7 +116,7 @@ def parse(html: str) -> Node:
         name = re.sub(r"\d+", "", next(iter(named.get("class", named.get("id", "")).split()), ""))
         node = Node(f"{tag}.{name}" if name else tag, tag, skip)
         stack[-1].items.append(node)
-        if tag not in VOID and not m[4].endswith("/"):
+        if tag not in VOID and not m[4].endswith("/") and len(stack) < DEEPEST:
             stack.append(node)
     add_text(len(html))
     return root
@@ -199,11 +201,11 @@ def article_path(wrapper: Node) -> str:
     fixed = wrapper.mass == 0
     size = (lambda n: 0 if n.skip else n.length if n.label == "#" else sum(map(size, n.items))) if fixed else (lambda n: n.mass)
     path, node = [], wrapper
-    while not node.tag in ("article", "main"):
+    while node.tag not in ("article", "main"):
         inner = [i for i in node.items if i.tag in CONTAINERS and not i.repeated and not i.skip]
         best = max(inner, key=size, default=None)
         rest = [i for i in node.items if i is not best and i.tag in ("h1", "h2")]
-        if best is None or size(best) < 0.8 * size(node) or rest or not size(node):
+        if best is None or size(best) < 0.5 * size(node) or rest or not size(node):
             break
         node = best
         path.append(node.label)
