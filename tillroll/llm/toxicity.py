@@ -6,8 +6,10 @@ model of its words, and the document is toxic if any sentence is: the noisy-or
 them, so the model also points out the offending sentences.
 """
 
+import math
 import re
-from dataclasses import dataclass
+from array import array
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -28,6 +30,16 @@ class Model:
 
     weights: dict[str, float]
     bias: float
+    words: dict[str, float] = field(default_factory=dict, repr=False)
+
+    def word(self, word: str) -> float:
+        """Weight of a word and its stem together, remembered for the words met last."""
+        weight = self.words.get(word)
+        if weight is None:
+            if len(self.words) > 500_000:
+                self.words.clear()
+            weight = self.words[word] = self.weights.get(word, 0.0) + self.weights.get(word[:STEM] + "*", 0.0)
+        return weight
 
 
 def features(sentence: str) -> list[str]:
@@ -47,42 +59,48 @@ def train(texts: list[str], labels: list[int], importance: list[float], steps: i
     Features in fewer than ``least_docs`` documents are left out. ``penalty`` (L1) keeps features at
     zero that explain little more than single mislabelled documents.
     """
-    bags = [[features(t[a:b]) for a, b in sentences(t)] or [[]] for t in texts]
-    spread: dict[str, int] = {}
-    for bag in bags:
-        for word in set().union(*bag):
-            spread[word] = spread.get(word, 0) + 1
-    index = {w: k for k, w in enumerate(sorted(w for w, n in spread.items() if n >= least_docs))}
-    if not bags or len(set(labels)) < 2:
-        share = float(np.clip(np.average(labels, weights=importance), 1e-4, 1 - 1e-4)) if bags else 1e-4
+    if len(set(labels)) < 2:
+        share = float(np.clip(np.average(labels, weights=importance), 1e-4, 1 - 1e-4)) if labels else 1e-4
         return Model({}, float(np.log(share / (1 - share))))
-    doc = np.repeat(np.arange(len(bags)), [len(b) for b in bags])
-    pairs = [(s, index[w]) for s, words in enumerate(words for bag in bags for words in bag) for w in sorted(words) if w in index]
-    row, col = np.array(pairs, np.int64).reshape(-1, 2).T
+    # Features are numbered as they come, so that the sample is held as integers, not as strings.
+    numbers: dict[str, int] = {}
+    flat, sizes, doc = array("i"), array("i"), array("i")
+    for k, text in enumerate(texts):
+        for start, end in sentences(text) or [(0, 0)]:
+            found = features(text[start:end])
+            flat.extend([numbers.setdefault(f, len(numbers)) for f in found])
+            sizes.append(len(found))
+            doc.append(k)
+    col, doc = np.array(flat), np.array(doc)
+    row = np.repeat(np.arange(len(doc)), np.array(sizes))
+    in_docs = np.bincount(np.unique(doc[row].astype(np.int64) * len(numbers) + col) % max(1, len(numbers)), minlength=len(numbers))
+    index = np.cumsum(in_docs >= least_docs) - 1
+    kept = in_docs[col] >= least_docs
+    row, col, features_kept = row[kept], index[col[kept]], int((in_docs >= least_docs).sum())
     y, weight = np.array(labels, float), np.array(importance, float) / np.sum(importance)
-    theta = np.zeros(len(index) + 1)
+    theta = np.zeros(features_kept + 1)
     theta[-1] = -5.0
     m, v = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1):
         z = np.clip(theta[-1] + np.bincount(row, theta[col], len(doc)), -30, 30)
         p = 1 / (1 + np.exp(-z))
-        clean = np.bincount(doc, np.log1p(-p), len(bags))  # log of the chance that no sentence is toxic
+        clean = np.bincount(doc, np.log1p(-p), len(texts))  # log of the chance that no sentence is toxic
         toxic = np.maximum(-np.expm1(clean), 1e-12)
         slope = weight * np.where(y > 0, -np.exp(clean) / toxic, 1.0)
         at_sentence = slope[doc] * p
-        gradient = np.append(np.bincount(col, at_sentence[row], len(index)), at_sentence.sum())
+        gradient = np.append(np.bincount(col, at_sentence[row], features_kept), at_sentence.sum())
         gradient[:-1] += penalty * np.tanh(10 * theta[:-1])
         m, v = 0.9 * m + 0.1 * gradient, 0.999 * v + 0.001 * gradient**2
         theta -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
-    return Model({w: float(theta[k]) for w, k in index.items()}, float(theta[-1]))
+    return Model({f: float(theta[index[k]]) for f, k in numbers.items() if in_docs[k] >= least_docs}, float(theta[-1]))
 
 
 def sentence_scores(model: Model, text: str | None) -> list[float]:
     """Probability of each of :func:`sentences` to be toxic."""
-    get, scores = model.weights.get, []
+    scores = []
     for m in SENTENCE.finditer(text or ""):
-        z = model.bias + sum([get(f, 0.0) for f in features(m[0])])
-        scores.append(1 / (1 + np.exp(-min(30.0, max(-30.0, z)))))
+        z = model.bias + sum(map(model.word, set(WORD.findall(m[0].lower()))))
+        scores.append(1 / (1 + math.exp(-min(30.0, max(-30.0, z)))))
     return scores
 
 
