@@ -1,9 +1,10 @@
 """Column functions: the date rule, CSV field splitting and money sums."""
 
 import datetime
+import math
 
 import pytest
-
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.csvline import raw_fields, typed_raw_columns
@@ -78,6 +79,17 @@ def test_money_sum_is_exact_and_order_free(spark):
     assert spark.createDataFrame([(None,)], "v double").agg(money_sum("v")).first()[0] is None
 
 
+@pytest.mark.parametrize(
+    "amounts", [[1.0, 2e20], [4e-9] * 10, [1.0, math.inf], [1.0, math.nan], [0.25, -1e-12, 3e300], [5.0, None, 7.5]]
+)
+def test_money_sum_counts_every_amount(spark, amounts):
+    expected = pytest.approx(sum(a for a in amounts if a is not None), rel=1e-9, abs=0, nan_ok=True)
+    df = spark.createDataFrame([(k % 2, a) for k, a in enumerate(amounts)], "k int, v double")
+    assert df.agg(money_sum("v")).first()[0] == expected
+    assert df.groupBy("k").agg(money_sum("v").alias("v")).agg(money_sum("v")).first()[0] == expected
+    assert df.select(money_sum("v", over=Window.partitionBy())).first()[0] == expected
+
+
 def test_strict_date_rule_raises_on_bad_text(spark):
     df = spark.createDataFrame([("1/2/2021 8:05",), ("2021-01-02 08:05",)], "s string")
     ansi = spark.conf.get("spark.sql.ansi.enabled")

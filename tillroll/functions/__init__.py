@@ -1,34 +1 @@
 """Column expressions shared by the operators. All are built-in Spark SQL, so they stay in codegen."""
-
-from tillroll.functions.dates import (
-    calendar_day,
-    invoice_month,
-    invoice_year,
-    parse_invoice_date,
-    parse_invoice_date_utc,
-)
-from tillroll.functions.money import (
-    money_sum,
-    money_sum_exact,
-    pct_change,
-    safe_ratio,
-    to_money,
-)
-from tillroll.functions.labels import count_label, money_label, percent_label, period_label
-
-__all__ = [
-    "calendar_day",
-    "count_label",
-    "invoice_month",
-    "invoice_year",
-    "money_label",
-    "money_sum",
-    "money_sum_exact",
-    "to_money",
-    "parse_invoice_date",
-    "parse_invoice_date_utc",
-    "pct_change",
-    "percent_label",
-    "period_label",
-    "safe_ratio",
-]

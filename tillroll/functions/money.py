@@ -6,7 +6,7 @@ would give slightly different totals under different partitionings. The decimal
 every price with up to eight decimals and gives the same total however the work is split.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 MONEY_SUM_TYPE = "decimal(28,8)"
@@ -16,9 +16,19 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def money_sum(c="Revenue") -> Column:
-    """Order-independent sum of a money column; null when every value is null."""
-    return F.sum(_col(c).try_cast(MONEY_SUM_TYPE)).cast("double")
+def money_sum(c="Revenue", over: WindowSpec | None = None) -> Column:
+    """Sum of a money column, nulls skipped; null when every value is null.
+
+    Amounts that decimals cannot hold to nine digits (huge, tiny, infinite or not a number) make
+    it a plain double sum, so they count like any other. With ``over`` it is a window sum. Sums of
+    sums may be taken in stages.
+    """
+    value = _col(c).cast("double")
+    exact = value.try_cast(MONEY_SUM_TYPE)
+    fits = F.coalesce(F.abs(value - exact.cast("double")) <= F.abs(value) * 1e-9, value.isNull())
+    parts = [F.bool_or(~fits), F.sum(value), F.sum(exact)]
+    unfit, plain, total = parts if over is None else [p.over(over) for p in parts]
+    return F.when(unfit, plain).otherwise(total.cast("double"))
 
 
 def pct_change(cur, prev) -> Column:
@@ -30,13 +40,3 @@ def pct_change(cur, prev) -> Column:
 def safe_ratio(num, den) -> Column:
     """num / den as double, null when den is 0 or null."""
     return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))
-
-
-def money_sum_exact(c="Revenue") -> Column:
-    """Exact decimal partial sum, for sums taken in two stages; finish with :func:`to_money`."""
-    return F.sum(_col(c).try_cast(MONEY_SUM_TYPE))
-
-
-def to_money(c) -> Column:
-    """Cast an exact decimal sum back to a double money value."""
-    return _col(c).cast("double")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import invoice_month, invoice_year
-from tillroll.functions.money import money_sum, money_sum_exact, pct_change, to_money
+from tillroll.functions.money import money_sum, pct_change
 
 
 def _months():
@@ -56,7 +56,7 @@ def rolling_30day_revenue(facts: DataFrame, days: int = 30) -> DataFrame:
     daily = (
         facts.where(F.col("InvoiceDate").isNotNull())
         .groupBy("Country", F.to_date("InvoiceDate").alias("Day"))
-        .agg(money_sum_exact("Revenue").alias("rev"))
+        .agg(money_sum("Revenue").alias("rev"))
     )
     trailing = (
         Window.partitionBy("Country")
@@ -66,8 +66,8 @@ def rolling_30day_revenue(facts: DataFrame, days: int = 30) -> DataFrame:
     return daily.select(
         "Country",
         "Day",
-        to_money(F.col("rev")).alias("DayRevenue"),
-        to_money(F.sum("rev").over(trailing)).alias("Rolling30Revenue"),
+        F.col("rev").alias("DayRevenue"),
+        money_sum("rev", over=trailing).alias("Rolling30Revenue"),
     ).orderBy(F.asc_nulls_last("Country"), "Day")
 
 

@@ -10,19 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import invoice_month, invoice_year
-from tillroll.functions.money import money_sum, money_sum_exact, pct_change, to_money
+from tillroll.functions.money import money_sum, pct_change
 from tillroll.operators.ranking import global_positions, top_k
 from tillroll.schema import RAW_COLUMNS
 
-# The product catalogue is a fixed list of a few thousand codes; broadcast it up to this size.
-CATALOG_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows, else leave it to a shuffle."""
-    small = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if small else df
-
 
 def _months():
     return [invoice_year().alias("Year"), invoice_month().alias("Month")]
@@ -39,14 +30,14 @@ def orphan_customers(facts: DataFrame, accounts: DataFrame) -> DataFrame:
 def segment_monthly_sales(facts: DataFrame, accounts: DataFrame) -> DataFrame:
     """Monthly revenue, customers and invoices per account segment (null when no account)."""
     per_invoice = facts.groupBy("CustomerID", "InvoiceNo", *_months()).agg(
-        money_sum_exact("Revenue").alias("rev")
+        money_sum("Revenue").alias("rev")
     )
     seg = accounts.select("CustomerID", "segment")
     joined = per_invoice.join(seg, "CustomerID", "left")
     return (
         joined.groupBy("segment", "Year", "Month")
         .agg(
-            to_money(F.sum("rev")).alias("TotalRevenue"),
+            money_sum("rev").alias("TotalRevenue"),
             F.count_distinct("CustomerID").alias("Customers"),
             F.count_distinct("InvoiceNo").alias("Invoices"),
         )
@@ -57,13 +48,13 @@ def segment_monthly_sales(facts: DataFrame, accounts: DataFrame) -> DataFrame:
 def category_monthly_sales(facts: DataFrame, catalog: DataFrame) -> DataFrame:
     """Monthly revenue and units per catalogue category (null when the code is not listed)."""
     per_code = facts.groupBy("StockCode", *_months()).agg(
-        money_sum_exact("Revenue").alias("rev"), F.sum("Quantity").alias("units")
+        money_sum("Revenue").alias("rev"), F.sum("Quantity").alias("units")
     )
-    cats = bounded_broadcast(catalog.select("StockCode", "category"), CATALOG_BROADCAST_ROWS)
+    cats = catalog.select("StockCode", "category")
     return (
         per_code.join(cats, "StockCode", "left")
         .groupBy("category", "Year", "Month")
-        .agg(to_money(F.sum("rev")).alias("TotalRevenue"), F.sum("units").cast("long").alias("Units"))
+        .agg(money_sum("rev").alias("TotalRevenue"), F.sum("units").cast("long").alias("Units"))
         .orderBy(F.asc_nulls_last("category"), F.asc_nulls_first("Year"), F.asc_nulls_first("Month"))
     )
 
@@ -75,10 +66,7 @@ def catalog_product_revenue(facts: DataFrame, catalog: DataFrame) -> DataFrame:
         F.sum("Quantity").cast("long").alias("Units"),
         F.count_distinct("Description").alias("LineDescriptions"),
     )
-    names = bounded_broadcast(
-        catalog.select("StockCode", F.col("Description").alias("CatalogDescription")),
-        CATALOG_BROADCAST_ROWS,
-    )
+    names = catalog.select("StockCode", F.col("Description").alias("CatalogDescription"))
     joined = per_code.join(names, "StockCode", "left").select(
         "StockCode", "CatalogDescription", "TotalRevenue", "Units", "LineDescriptions"
     )
@@ -87,9 +75,7 @@ def catalog_product_revenue(facts: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def price_outliers(clean_raw: DataFrame, catalog: DataFrame, tolerance: float = 0.5) -> DataFrame:
     """Clean lines priced more than ``tolerance`` times the list price away from it."""
-    prices = bounded_broadcast(
-        catalog.where(F.col("list_price") > 0).select("StockCode", "list_price"), CATALOG_BROADCAST_ROWS
-    )
+    prices = catalog.where(F.col("list_price") > 0).select("StockCode", "list_price")
     joined = clean_raw.join(prices, "StockCode", "inner")
     off = F.abs(F.col("UnitPrice") - F.col("list_price")) > F.lit(tolerance) * F.col("list_price")
     return joined.where(F.col("UnitPrice").isNotNull() & off).select(
@@ -136,7 +122,7 @@ def unknown_stock_codes(facts: DataFrame, catalog: DataFrame) -> DataFrame:
         money_sum("Revenue").alias("Revenue"),
         F.count_distinct("Description").alias("Descriptions"),
     )
-    codes = bounded_broadcast(catalog.select("StockCode"), CATALOG_BROADCAST_ROWS)
+    codes = catalog.select("StockCode")
     return per.join(codes, "StockCode", "left_anti")
 
 

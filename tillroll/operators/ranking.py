@@ -7,6 +7,8 @@ last for both.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.sources.workspace import checkpoint_root
+
 
 def rank_order(measure: str, key: str) -> list[Column]:
     """Measure descending, then key ascending, nulls last for both."""
@@ -50,6 +52,7 @@ def global_positions(
     to be deterministic. The numbered rows are checkpointed so both uses see the same partitioning.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n_parts, *order).withColumn("_pid", F.spark_partition_id())
     local = ranged.withColumn(

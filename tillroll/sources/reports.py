@@ -30,7 +30,7 @@ def export_csv(df: DataFrame, path: str, order: list[Column]) -> None:
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read an exported report; the schema is inferred only when none is given."""
-    reader = spark.read.options(**CSV_OPTIONS)
+    """Read an exported report, line breaks within fields included; the schema is inferred only when none is given."""
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     return reader.csv(path)

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from tillroll.functions.dates import invoice_month, invoice_year
-from tillroll.functions.money import money_sum_exact
+from tillroll.functions.money import money_sum
 from tillroll.operators.feed import feed_facts, parse_lines
 from tillroll.operators.upsert import file_partition
 from tillroll.schema import FEED_SCHEMA
@@ -274,23 +274,23 @@ class FeedJob:
     def _monthly(self, on_time: DataFrame, batch_id: int) -> None:
         """Cumulative revenue and lines per event month, one small snapshot per batch."""
         part = on_time.groupBy(invoice_year().alias("Year"), invoice_month().alias("Month")).agg(
-            money_sum_exact("Revenue").alias("rev"), F.count(F.lit(1)).alias("n")
+            money_sum("Revenue").alias("rev"), F.count(F.lit(1)).alias("n")
         )
         prev = self._previous("totals", batch_id)
         if prev is not None:
             part = part.unionByName(prev)
-        totals = part.groupBy("Year", "Month").agg(F.sum("rev").alias("rev"), F.sum("n").alias("n"))
+        totals = part.groupBy("Year", "Month").agg(money_sum("rev").alias("rev"), F.sum("n").alias("n"))
         write_batch(totals.coalesce(1), self.path("totals"), batch_id)
 
     def _daily(self, on_time: DataFrame, batch_id: int, state: ArrivalState) -> None:
         """Per event day and country; a day is emitted once the lateness rule closes it."""
         part = on_time.groupBy(
             F.date_trunc("day", "InvoiceDate").alias("WindowStart"), "Country"
-        ).agg(money_sum_exact("Revenue").alias("rev"), F.count(F.lit(1)).alias("n"))
+        ).agg(money_sum("Revenue").alias("rev"), F.count(F.lit(1)).alias("n"))
         prev = self._previous("open_days", batch_id)
         if prev is not None:
             part = part.unionByName(prev)
-        days = part.groupBy("WindowStart", "Country").agg(F.sum("rev").alias("rev"), F.sum("n").alias("n"))
+        days = part.groupBy("WindowStart", "Country").agg(money_sum("rev").alias("rev"), F.sum("n").alias("n"))
         overall = state.overall()
         if overall is None:
             closed = F.lit(False)
@@ -316,7 +316,7 @@ class FeedJob:
         if last is None:
             return self.spark.createDataFrame([], "Year int, Month int, TotalRevenue double, Lines bigint")
         return last.select(
-            "Year", "Month", F.col("rev").cast("double").alias("TotalRevenue"), F.col("n").alias("Lines")
+            "Year", "Month", F.col("rev").alias("TotalRevenue"), F.col("n").alias("Lines")
         ).orderBy("Year", "Month")
 
     def daily_country_revenue(self) -> DataFrame:
@@ -330,7 +330,7 @@ class FeedJob:
             return self.spark.createDataFrame([], "WindowStart timestamp, Country string, Revenue double, Lines bigint")
         out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         return out.select(
-            "WindowStart", "Country", F.col("rev").cast("double").alias("Revenue"), F.col("n").alias("Lines")
+            "WindowStart", "Country", F.col("rev").alias("Revenue"), F.col("n").alias("Lines")
         ).orderBy("WindowStart", F.asc_nulls_last("Country"))
 
     def late_lines(self) -> DataFrame:
