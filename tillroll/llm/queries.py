@@ -21,11 +21,15 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _number(kind: str) -> Column:
+    return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in each document: counts of the three plain patterns, a digest of their spans,
     and all spans as ``kind:start:end``, those confirmed by their structure included."""
     found = table(spark, data_dir, "documents").select("doc_id", secrets("text").alias("found"))
-    counts = [F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in PATTERNS]
+    counts = [_number(kind).alias(f"n_{kind}") for kind in PATTERNS]
     plain = F.filter("found", lambda s: s["kind"].isin(*PATTERNS))
     return found.select("doc_id", *counts, F.sha2(_listed(plain), 256).alias("base_sha256"), _listed(F.col("found")).alias("spans"))
 
