@@ -9,7 +9,8 @@ from tests.oracle import assert_matches
 from tillroll.operators import charts, cleaning, reports
 from tillroll.plans import ingest, publish, sales
 from tillroll.sources import invoices
-from tillroll.sources.reports import read_report_csv
+from tillroll.sources.reports import export_csv, read_report_csv
+from tillroll.sources.workspace import output_dir
 
 # Invented shop lines. The first eleven survive cleaning; each of the last six fails one rule.
 EDGE_CSV = '''InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country
@@ -141,6 +142,46 @@ def test_publish_round_trips(spark, data_dir):
     assert spark.read.parquet(paths["country_sales"]).count() == before
 
 
+def test_report_csv_keeps_line_breaks(spark):
+    """Invented descriptions with a line break and quotes."""
+    rows = [('MUG\nRED, "BIG"', 2.0), (" TRAY ", 1.0), (None, None)]
+    path = tempfile.mkdtemp(prefix="csv-") + "/t"
+    df = spark.createDataFrame(rows, "Description string, TotalRevenue double")
+    export_csv(df, path, [F.desc_nulls_last("TotalRevenue")])
+    assert [tuple(r) for r in read_report_csv(spark, path, df.schema).collect()] == rows
+
+
+def test_csv_ingest_replaces_earlier_facts(spark):
+    top = tempfile.mkdtemp(prefix="csv-")
+    first, empty = os.path.join(top, "first.csv"), os.path.join(top, "empty.csv")
+    with open(first, "w", encoding="utf-8") as f:
+        f.write(EDGE_CSV.replace("NO PRICE", '"NO\nPRICE"'))
+    with open(empty, "w", encoding="utf-8") as f:
+        f.write(EDGE_CSV.splitlines(keepends=True)[0])
+    got = ingest.ingest_csv(spark, first, top + "/facts").collect()
+    assert len(got) == 11 and "NO\nPRICE" in {r.Description for r in got}
+    assert ingest.ingest_csv(spark, empty, top + "/facts").count() == 0
+
+
+def test_publish_from_stored_facts(spark):
+    top = tempfile.mkdtemp(prefix="facts-")
+    ingest.ingest(spark, _edge(spark), top + "/facts")
+    got = {r.report: (r.row_count, r.value_sum) for r in publish.publish_facts(spark, top + "/facts", top + "/out").collect()}
+    assert got["country_sales"] == (3, 124.001) and got["customer_count"] == (3, 7.0)
+
+
+def test_output_has_a_fixed_place(spark, small_dir):
+    ingest.ingest_invoice_lines(spark, small_dir)
+    path = output_dir(spark, small_dir, "facts")
+    rows = invoices.read_facts(spark, path).count()
+    assert rows > 0 and ingest.stored_facts(spark, small_dir) == path
+    ingest.ingest_invoice_lines(spark, small_dir)
+    assert invoices.read_facts(spark, path).count() == rows
+    chart_rows = {r.chart: r.row_count for r in publish.build_chart_tables(spark, small_dir).collect()}
+    for name, n in chart_rows.items():
+        assert spark.read.parquet(f"{output_dir(spark, small_dir, 'charts')}/{name}").count() == n
+
+
 def test_publish_and_chart_counts(spark, data_dir):
     counts = {r.report: r.row_count for r in publish.publish_reports(spark, data_dir).collect()}
     assert counts["top_products"] == 10 and counts["top_customers"] == 10

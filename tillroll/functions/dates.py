@@ -51,7 +51,3 @@ def invoice_year(ts="InvoiceDate") -> Column:
 
 def invoice_month(ts="InvoiceDate") -> Column:
     return F.month(_col(ts)).cast("int")
-
-
-def calendar_day(ts="InvoiceDate") -> Column:
-    return F.to_date(_col(ts))

@@ -5,7 +5,7 @@ All are single aggregations with map-side partial state of fixed size, so a grou
 of the rows costs no more shuffle than any other group.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import invoice_month, invoice_year
@@ -56,16 +56,10 @@ def approx_order_value_quantiles(
 def heavy_hitters(facts: DataFrame, key: str = "StockCode", share: float = 0.01) -> DataFrame:
     """Keys on more than ``share`` of the lines, with their line counts.
 
-    One grouping-sets aggregate counts every key and all lines in the same pass; the total is then
-    spread over the per-key rows (one row per distinct key) by an unpartitioned window.
+    The total is the sum of the per-key counts, as a scalar subquery that reuses their shuffle.
     """
-    counted = facts.groupingSets([[F.col(key)], []], key).agg(
-        F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("n")
-    )
-    total = F.max(F.when(F.col("gid") == 1, F.col("n"))).over(Window.partitionBy())
-    return (
-        counted.withColumn("all_lines", total)
-        .where((F.col("gid") == 0) & (F.col("n") > F.lit(share) * F.col("all_lines")))
-        .select(key, F.col("n").alias("EstimatedLines"))
-        .orderBy(F.desc("EstimatedLines"), F.asc_nulls_last(key))
+    counted = facts.groupBy(key).agg(F.count(F.lit(1)).alias("EstimatedLines"))
+    all_lines = counted.agg(F.sum("EstimatedLines")).scalar()
+    return counted.where(F.col("EstimatedLines") > F.lit(share) * all_lines).orderBy(
+        F.desc("EstimatedLines"), F.asc_nulls_last(key)
     )

@@ -9,6 +9,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.sources.workspace import checkpoint_root
+
 MIN_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.2
 
@@ -24,7 +26,8 @@ def fp_growth(basket_df: DataFrame, min_support: float = MIN_SUPPORT, min_confid
 
 def frequent_itemsets(facts: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
     """Every set of codes contained in at least ``min_support`` of the baskets."""
-    b = baskets(facts).cache()
+    checkpoint_root(facts.sparkSession)
+    b = baskets(facts).checkpoint()
     n = b.count()
     model = fp_growth(b, min_support)
     return model.freqItemsets.select(

@@ -47,18 +47,24 @@ def global_positions(
 ) -> DataFrame:
     """Add the exact 1-based position of every row in a total order, without a single-task sort.
 
-    The rows are range-partitioned on the order, numbered within each partition, and shifted by
-    the sizes of the partitions before them. The order must be total (unique keys) for the result
+    The rows are range-partitioned on the order, sorted and numbered within each partition, and
+    shifted by the sizes of the partitions before them: one shuffle. The order must be total (unique keys) for the result
     to be deterministic. The numbered rows are checkpointed so both uses see the same partitioning.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_parts, *order).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order))
-    ).checkpoint()
-    sizes = local.groupBy("_pid").agg(F.max("_local").cast("long").alias("_n"))
+    # A row id holds the partition in its upper 31 bits and the row's place there in its lower 33.
+    local = (
+        df.repartitionByRange(n_parts, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_id", F.monotonically_increasing_id())
+        .withColumn("_pid", F.shiftright("_id", 33))
+        .withColumn("_local", F.col("_id") - F.shiftleft("_pid", 33) + 1)
+        .drop("_id")
+        .checkpoint()
+    )
+    sizes = local.groupBy("_pid").agg(F.max("_local").alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()
     offsets = sizes.select(

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tillroll.operators import feed, upsert
 from tillroll.operators.cleaning import is_clean
 from tillroll.plans import tables
+from tillroll.plans.ingest import written_counts
 from tillroll.sources import invoices
-from tillroll.sources.workspace import work_dir
+from tillroll.sources.workspace import output_dir
 
 FEED_FACT_KEY = ["file_name", "line_no"]
 
@@ -33,15 +34,16 @@ def ingest_feed(spark: SparkSession, lines: DataFrame, fact_path: str) -> dict:
     parsed = feed.parse_lines(feed.latest_deliveries(lines), carry=FEED_FACT_KEY)
     audit = Observation("feed_audit")
     observed = parsed.observe(
-        audit, F.count(F.lit(1)).alias("ParsedRows"), F.count_if(is_clean()).alias("CleanRows")
+        audit, F.count(F.lit(1)).alias("RawRows"), F.count_if(is_clean()).alias("CleanRows")
     )
     invoices.write_facts(feed.feed_facts(observed, FEED_FACT_KEY), fact_path)
-    return {k: int(v) for k, v in audit.get.items()}
+    stored = spark.read.schema(feed_fact_schema()).parquet(fact_path)
+    return {k: int(v) for k, v in written_counts(audit, parsed, stored).items()}
 
 
 def ingest_csv_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact table of the delivered files and return its rows as read back."""
-    path = work_dir(spark, "feed-facts")
+    path = output_dir(spark, data_dir, "feed-facts")
     ingest_feed(spark, tables.line_files(spark, data_dir), path)
     schema = feed_fact_schema()
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import charts, reports
-from tillroll.plans.ingest import ingest_folder
+from tillroll.plans.ingest import stored_facts
 from tillroll.sources import invoices
-from tillroll.sources.reports import export_csv, write_report
-from tillroll.sources.workspace import join_path, work_dir
+from tillroll.sources.reports import export_csv, read_report_csv, write_report
+from tillroll.sources.workspace import join_path, output_dir
 
 REPORTS = [
     "monthly_sales",
@@ -107,13 +107,37 @@ def publish(spark: SparkSession, fact_path: str, out_dir: str) -> dict[str, str]
     return paths
 
 
-def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest a data folder, publish the seven reports, and count each published report's rows."""
-    fact_path = ingest_folder(spark, data_dir).fact_path
-    paths = publish(spark, fact_path, work_dir(spark, "reports"))
+def publish_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the seven reports of a data folder and count each published report's rows.
+
+    They go to ``out_dir`` or the folder's own place, and replace what an earlier run left there.
+    """
+    paths = publish(spark, stored_facts(spark, data_dir), out_dir or output_dir(spark, data_dir, "reports"))
     return _count_rows(spark, paths, "report")
 
 
+def publish_facts(spark: SparkSession, fact_path: str, out_dir: str) -> DataFrame:
+    """Publish the seven reports of a stored fact table into ``out_dir``.
+
+    Returns each report's row count and the sum of its last column, taken from the CSV exports.
+    """
+    paths = publish(spark, fact_path, out_dir)
+    totals = []
+    for name, path in paths.items():
+        exported = read_report_csv(spark, join_path(out_dir, "csv", name), spark.read.parquet(path).schema)
+        totals.append(
+            exported.agg(
+                F.count(F.lit(1)).alias("row_count"), F.sum(exported.columns[-1]).cast("double").alias("value_sum")
+            ).select(F.lit(name).alias("report"), "row_count", "value_sum")
+        )
+    return reduce(DataFrame.unionAll, totals)
+
+
+def publish_stored_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish from the fact table that a data folder already has, with each report's rows and total."""
+    return publish_facts(spark, stored_facts(spark, data_dir), output_dir(spark, data_dir, "fact-reports"))
+
+
 def chart_tables(spark: SparkSession, report_paths: dict[str, str]) -> dict[str, DataFrame]:
     """The seven chart tables, built from the published reports."""
     r = {name: spark.read.parquet(path) for name, path in report_paths.items()}
@@ -140,10 +164,11 @@ def write_chart_tables(spark: SparkSession, report_paths: dict[str, str], out_di
     return paths
 
 
-def build_chart_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest, publish the reports, store the chart tables and count each table's rows."""
-    fact_path = ingest_folder(spark, data_dir).fact_path
-    out = work_dir(spark, "charts")
-    report_paths = publish(spark, fact_path, join_path(out, "reports"))
-    chart_paths = write_chart_tables(spark, report_paths, join_path(out, "charts"))
-    return _count_rows(spark, chart_paths, "chart")
+def build_chart_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the seven chart tables of a data folder, each under its name, and count their rows.
+
+    They go to ``out_dir`` or the folder's own place, next to the reports they are made from.
+    """
+    out = out_dir or output_dir(spark, data_dir, "charts")
+    report_paths = publish(spark, stored_facts(spark, data_dir), join_path(out, "reports"))
+    return _count_rows(spark, write_chart_tables(spark, report_paths, out), "chart")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import cleaning, reports
 from tillroll.plans import tables
 from tillroll.plans.sql import CLEAN_LINES_CTE, money
-from tillroll.sources.workspace import work_dir
+from tillroll.sources.workspace import output_dir
 
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,9 +163,9 @@ FROM clean"""
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the raw lines cleaning drops, each with the first rule it fails.
 
-    The rows are written to a new quarantine table and returned as read back from it.
+    The rows replace the data folder's quarantine table and are returned as read back from it.
     """
-    path = work_dir(spark, "quarantine")
+    path = output_dir(spark, data_dir, "quarantine")
     cleaning.rejected_lines(tables.invoice_lines(spark, data_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -8,6 +8,7 @@ on a cluster the setting is required.
 import os
 import tempfile
 import uuid
+import zlib
 
 from pyspark.sql import SparkSession
 
@@ -33,5 +34,26 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/tillroll/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def output_dir(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the job ``name`` keeps its output for a data folder; the same path on every run.
+
+    It lies in the folder that ``spark.checkpoint.dir`` names, so other sessions find it too.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    source = data_dir.rstrip("/")
+    return join_path(root, "tillroll", f"{source.rsplit('/', 1)[-1]}-{zlib.crc32(source.encode()):08x}", name)
+
+
 def join_path(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts]) if "://" in base else os.path.join(base, *parts)
+
+
+def modified_at(spark: SparkSession, path: str) -> int | None:
+    """Latest modification time in milliseconds of a file, or of a folder and the files in it; None if absent."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return None
+    times = [fs.getFileStatus(p).getModificationTime()]
+    return max(times + [s.getModificationTime() for s in fs.listStatus(p)])
