@@ -113,10 +113,12 @@ def test_upsert_matches_latest_delivery_and_is_idempotent(spark, odd_dir):
     before = sorted(tuple(r) for r in upsert.read_upserted(spark, path).collect())
     # Deliveries are applied whole: cut by arrival time, never inside a delivery.
     cut = lines.select(F.percentile_approx("arrived_at", 0.5)).first()[0]
-    upsert.merge_deliveries(spark, path, lines.where(F.col("arrived_at") < F.lit(cut)), exists=True)
+    upsert.merge_deliveries(spark, path, lines.where(F.col("arrived_at") < F.lit(cut)), merge=2)
     after = sorted(tuple(r) for r in upsert.read_upserted(spark, path).collect())
     assert before == after
     assert len(before) == len(a)
+    upsert.compact(spark, path, path + "-compact")
+    assert before == sorted(tuple(r) for r in upsert.read_upserted(spark, path + "-compact").collect())
 
 
 def test_latest_deliveries_one_row_per_key(spark, odd_dir):
@@ -146,27 +148,25 @@ def test_upsert_redelivery_that_empties_a_day(spark):
         (name, t2, 2, "C9001,A1,RED MUG,-2,6/24/2023 9:00,5.0,10001,Albarre"),
     ])
     path = tempfile.mkdtemp(prefix="upsert-") + "/t"
-    upsert.merge_deliveries(spark, path, first, exists=False)
+    upsert.merge_deliveries(spark, path, first, merge=0)
     assert upsert.read_upserted(spark, path).count() == 2
-    upsert.merge_deliveries(spark, path, second, exists=True)
+    upsert.merge_deliveries(spark, path, second, merge=1)
     assert upsert.read_upserted(spark, path).count() == 0
     # The older delivery applied again after the newer one changes nothing.
-    upsert.merge_deliveries(spark, path, first, exists=True)
+    upsert.merge_deliveries(spark, path, first, merge=2)
     assert upsert.read_upserted(spark, path).count() == 0
     # Both deliveries in one batch: the later one wins.
     both = tempfile.mkdtemp(prefix="upsert-") + "/t"
-    upsert.merge_deliveries(spark, both, first.unionByName(second), exists=False)
+    upsert.merge_deliveries(spark, both, first.unionByName(second), merge=0)
     assert upsert.read_upserted(spark, both).count() == 0
 
 
-def test_upsert_reads_only_touched_days(spark, odd_dir):
+def test_fields_are_split_once_per_line(spark, odd_dir):
+    """The cleaning filter tests parsed columns; it does not parse the line again."""
     lines = spark.read.parquet(os.path.join(odd_dir, "line_files.parquet"))
-    path = tempfile.mkdtemp(prefix="upsert-") + "/t"
-    upsert.merge_in_order(spark, lines, 1, path)
-    scan = upsert._read_parts(spark, path, upsert.upsert_schema(), ["2023-06-24"], [3])
-    plan = scan._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(file_part" in plan and "2023-06-24" in plan
-    assert "file_bucket" in plan.split("PartitionFilters:")[1].split("]")[0]
+    facts = feed.feed_facts(feed.parse_lines(lines), ["file_name", "line_no"])
+    plan = facts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1, plan
 
 
 def test_late_file_summary_matches_sql(spark, odd_dir, data_dir):

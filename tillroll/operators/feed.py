@@ -33,11 +33,19 @@ def is_data_line():
     return (F.col("line_no") != 1) & (F.col("text") != F.lit(""))
 
 
+def with_fields(rows: DataFrame) -> DataFrame:
+    """Add ``_fields``: the raw fields of ``text``.
+
+    Exploding an array of one element keeps the optimizer from repeating the split in every
+    expression and filter that uses a field.
+    """
+    return rows.select("*", F.explode(F.array(raw_fields(F.col("text")))).alias("_fields"))
+
+
 def parse_lines(feed: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Data lines split into the eight raw columns, bound by position, InvoiceDate still text."""
     carry = carry if carry is not None else ["file_name", "arrived_at", "line_no"]
-    data = with_text(feed).where(is_data_line())
-    split = data.select(*carry, raw_fields(F.col("text")).alias("_fields"))
+    split = with_fields(with_text(feed).where(is_data_line()))
     return split.select(*carry, *typed_raw_columns(F.col("_fields")))
 
 
@@ -63,9 +71,8 @@ def delivery_audit(feed: DataFrame) -> DataFrame:
     Stored copies count once. The lag is the arrival time minus the newest invoice time on the
     file, with invoice wall-clock times read as UTC.
     """
-    rows = with_text(feed.dropDuplicates(["file_name", "arrived_at", "line_no"]))
-    fields = raw_fields(F.col("text"))
-    texts = field_texts(fields)
+    rows = with_fields(with_text(feed.dropDuplicates(["file_name", "arrived_at", "line_no"])))
+    texts = field_texts(F.col("_fields"))
     qty, price, date = texts[3], texts[5], texts[4]
     malformed = (
         (field_count(F.col("text")) != len(RAW_COLUMNS))

@@ -1,162 +1,74 @@
 """Merging deliveries into a fact table keyed by (file_name, line_no).
 
 A delivery's clean lines replace every row of the same file: rows the newer delivery lacks or
-no longer passes cleaning disappear. Each file keeps the rows of its latest delivery seen so far,
+no longer passes cleaning disappear. Each file shows the rows of its latest delivery seen so far,
 so applying a delivery twice, or an older one after a newer one, changes nothing.
 
-The table is partitioned by keys derived from the file name (the ``yyyy/MM/dd`` folder of the
-upload, then a hash bucket of the name), so all rows of a file share a partition and a merge reads
-and rewrites only the partitions its deliveries touch, through dynamic partition overwrite. A small ledger table next
-to it records which delivery of each file was applied, so an older delivery arriving after a newer
-one (even one with no clean lines) changes nothing.
+Every merge writes its own partition of the table and then lists its deliveries, with the merge's
+number, in a small ledger next to it. Readers keep the rows that the ledger names as each file's
+latest. So a merge costs as much as its batch, never rewrites earlier rows, and one that stops
+half-way stays invisible until it is run again under the same number. :func:`compact` writes the
+current rows as a new table when many replaced rows have piled up.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tillroll.operators.feed import feed_facts, latest_deliveries, parse_lines
 from tillroll.schema import FACT_SCHEMA, FEED_SCHEMA
-from tillroll.sources.workspace import work_dir
-
-PART = "file_part"
-BUCKET = "file_bucket"
-# File-name buckets per upload day. Pick it per table so a (day, bucket) partition holds about
-# one file's worth of rows at the table's size (8 here; 64-256 for a very large feed); it must
-# stay the same for the life of a table.
-BUCKETS = 8
-CARRY = ["file_name", "line_no", "arrived_at"]
-
-
-def file_partition(file_name: Column) -> Column:
-    """The upload's day folder (``yyyy/MM/dd``) inside the file name, or 'other'."""
-    day = F.regexp_extract(file_name, r"(\d{4}/\d{2}/\d{2})", 1)
-    return F.when(day != "", F.translate(day, "/", "-")).otherwise(F.lit("other"))
-
-
-def file_bucket(file_name: Column, buckets: int = BUCKETS) -> Column:
-    """A stable hash bucket of the file name, splitting each upload day further."""
-    return F.pmod(F.xxhash64(file_name), F.lit(buckets)).cast("int")
-
 
-def _placed(df: DataFrame, buckets: int = BUCKETS) -> DataFrame:
-    name = F.col("file_name")
-    return df.withColumn(PART, file_partition(name)).withColumn(BUCKET, file_bucket(name, buckets))
-
-
-def upsert_schema():
-    fields = [FEED_SCHEMA["file_name"], FEED_SCHEMA["line_no"], FEED_SCHEMA["arrived_at"]]
-    fields += list(FACT_SCHEMA.fields)
-    return StructType(fields)
-
-
-LEDGER_SCHEMA = StructType([FEED_SCHEMA["file_name"], FEED_SCHEMA["arrived_at"]])
+MERGE = "merge"
+CARRY = ["file_name", "line_no", "arrived_at"]
+MERGE_FIELD = StructField(MERGE, LongType(), True)
+UPSERT_SCHEMA = StructType([*(FEED_SCHEMA[name] for name in CARRY), *FACT_SCHEMA.fields])
+LEDGER_SCHEMA = StructType([FEED_SCHEMA["file_name"], FEED_SCHEMA["arrived_at"], MERGE_FIELD])
 
 
 def ledger_path(table_path: str) -> str:
-    """Where the applied delivery of every file is recorded, next to the table."""
+    """Where the deliveries of every merge are recorded, next to the table."""
     return table_path.rstrip("/") + "_deliveries"
 
 
-def _with_place(schema: StructType) -> StructType:
-    return StructType(
-        [*schema.fields, StructField(PART, StringType(), True), StructField(BUCKET, IntegerType(), True)]
-    )
-
-
-def _read_parts(
-    spark: SparkSession, path: str, schema: StructType, parts: list[str], buckets: list[int] | None = None
-) -> DataFrame:
-    """Rows of the named partitions only; the declared partition columns let the scan prune."""
-    df = spark.read.schema(_with_place(schema)).parquet(path).where(F.col(PART).isin(parts))
-    return df if buckets is None else df.where(F.col(BUCKET).isin(buckets))
-
-
-def _write_parts(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PART, BUCKET)
-        .parquet(path)
-    )
+def merge_deliveries(spark: SparkSession, table_path: str, deliveries: DataFrame, merge: int) -> None:
+    """Merge a batch of whole deliveries, given as stored feed rows, as merge number ``merge``.
 
-
-def merge_deliveries(
-    spark: SparkSession, table_path: str, deliveries: DataFrame, exists: bool, buckets: int = BUCKETS
-) -> None:
-    """Merge a batch of stored feed rows into the table at ``table_path``.
-
-    For every file in the batch, its latest delivery here replaces the table's rows of that file
-    unless the ledger already holds a later delivery. Only the (upload day, file bucket)
-    partitions of the batch's files are read and rewritten. A partition left without rows gets one
-    placeholder row (null file_name) so that the rewrite still replaces it; readers skip it.
+    Numbers grow from merge to merge. A repeated number replaces what that merge wrote before.
     """
-    batch = latest_deliveries(deliveries)
-    files = _placed(batch.groupBy("file_name").agg(F.max("arrived_at").alias("new_at")), buckets)
-    # The batch's (day, bucket) places: bounded by the batch, used to prune both tables.
-    places = [(r[0], r[1]) for r in files.select(PART, BUCKET).distinct().collect()]
-    parts = sorted({p for p, _ in places})
-    bucket_ids = sorted({b for _, b in places})
-    incoming = _placed(feed_facts(parse_lines(batch), CARRY), buckets)
-    schema = upsert_schema()
-    if exists:
-        ledger = _read_parts(spark, ledger_path(table_path), LEDGER_SCHEMA, parts, bucket_ids)
-        current = _read_parts(spark, table_path, schema, parts, bucket_ids).where(
-            F.col("file_name").isNotNull()
-        )
-        decide = files.join(
-            ledger.select("file_name", F.col("arrived_at").alias("old_at")), "file_name", "left"
-        ).where(F.col("old_at").isNull() | (F.col("new_at") >= F.col("old_at")))
-        winners = decide.select("file_name")
-        merged = current.join(winners, "file_name", "left_anti").unionByName(
-            incoming.join(winners, "file_name", "left_semi")
-        )
-        new_ledger = ledger.join(winners, "file_name", "left_anti").unionByName(
-            decide.select("file_name", F.col("new_at").alias("arrived_at"), PART, BUCKET)
-        )
-    else:
-        merged = incoming
-        new_ledger = files.select("file_name", F.col("new_at").alias("arrived_at"), PART, BUCKET)
-    placeholders = spark.createDataFrame(places, f"{PART} string, {BUCKET} int").join(
-        merged.select(PART, BUCKET).distinct(), [PART, BUCKET], "left_anti"
-    )
-    for field in schema.fields:
-        placeholders = placeholders.withColumn(field.name, F.lit(None).cast(field.dataType))
-    # Cut the lineage from the files being replaced before overwriting them.
-    staged = merged.select(*schema.fieldNames(), PART, BUCKET).unionByName(
-        placeholders.select(*schema.fieldNames(), PART, BUCKET)
-    ).checkpoint()
-    staged_ledger = new_ledger.select(*LEDGER_SCHEMA.fieldNames(), PART, BUCKET).checkpoint()
-    _write_parts(staged, table_path)
-    _write_parts(staged_ledger, ledger_path(table_path))
+    latest = latest_deliveries(deliveries)
+    facts = feed_facts(parse_lines(latest), CARRY)
+    facts.write.mode("overwrite").parquet(f"{table_path}/{MERGE}={merge}")
+    files = deliveries.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
+    files.write.mode("overwrite").parquet(f"{ledger_path(table_path)}/{MERGE}={merge}")
 
 
 def read_upserted(spark: SparkSession, table_path: str) -> DataFrame:
-    schema = upsert_schema()
-    return (
-        spark.read.schema(schema)
-        .parquet(table_path)
-        .where(F.col("file_name").isNotNull())
-        .select(*schema.fieldNames())
+    """The current rows: those of each file's latest delivery, from the last merge that brought it."""
+    ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path(table_path))
+    current = ledger.groupBy("file_name").agg(F.max(F.struct("arrived_at", MERGE)).alias("last"))
+    rows = spark.read.schema(StructType([*UPSERT_SCHEMA.fields, MERGE_FIELD])).parquet(table_path)
+    return rows.join(current.select("file_name", f"last.{MERGE}"), ["file_name", MERGE], "left_semi").select(
+        *UPSERT_SCHEMA.fieldNames()
     )
 
 
-def merge_in_order(
-    spark: SparkSession, feed: DataFrame, batches: int, table_path: str | None = None, buckets: int = BUCKETS
-) -> str:
-    """Merge the whole feed in ``batches`` consecutive spans of arrival time; returns the table path.
+def compact(spark: SparkSession, table_path: str, new_path: str) -> None:
+    """Write the current rows as the first merge of a new table at ``new_path``, with their ledger."""
+    read_upserted(spark, table_path).write.mode("overwrite").parquet(f"{new_path}/{MERGE}=0")
+    ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path(table_path))
+    files = ledger.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
+    files.write.mode("overwrite").parquet(f"{ledger_path(new_path)}/{MERGE}=0")
+
+
+def merge_in_order(spark: SparkSession, feed: DataFrame, batches: int, table_path: str) -> None:
+    """Merge the whole feed in ``batches`` consecutive spans of arrival time, one merge for each.
 
-    The span bounds come from one small aggregate; each span is one merge job.
+    The span bounds come from one small aggregate.
     """
-    path = table_path or work_dir(spark, "upserted")
     micros = F.unix_micros("arrived_at")
     bounds = feed.agg(F.min(micros).alias("lo"), F.max(micros).alias("hi")).first()
-    if bounds["lo"] is None:
-        spark.createDataFrame([], upsert_schema()).write.mode("overwrite").parquet(path)
-        return path
-    lo, hi = bounds["lo"], bounds["hi"]
+    lo, hi = bounds["lo"] or 0, bounds["hi"] or 0
     cuts = [lo + (hi - lo + 1) * i // batches for i in range(batches + 1)]
     for i in range(batches):
         in_span = (micros >= F.lit(cuts[i])) & (micros < F.lit(cuts[i + 1]))
-        merge_deliveries(spark, path, feed.where(in_span), exists=i > 0, buckets=buckets)
-    return path
+        merge_deliveries(spark, table_path, feed.where(in_span), merge=i)

@@ -8,7 +8,7 @@ from tillroll.operators.cleaning import is_clean
 from tillroll.plans import tables
 from tillroll.plans.ingest import written_counts
 from tillroll.sources import invoices
-from tillroll.sources.workspace import output_dir
+from tillroll.sources.workspace import output_dir, work_dir
 
 FEED_FACT_KEY = ["file_name", "line_no"]
 
@@ -56,7 +56,8 @@ def file_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_redelivered_files(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
     """Merge all deliveries, in arrival order, into a table keyed by file and line."""
-    path = upsert.merge_in_order(spark, tables.line_files(spark, data_dir), batches)
+    path = work_dir(spark, "upserted")
+    upsert.merge_in_order(spark, tables.line_files(spark, data_dir), batches, path)
     return upsert.read_upserted(spark, path)
 
 

@@ -5,16 +5,15 @@ are read as a file stream in arrival order. Every micro-batch goes through ``for
 
 1. **First delivery only.** Each (file_name, line_no) is taken once, from its earliest delivery.
    Within a batch the earliest copy wins; keys taken by earlier batches are removed with an
-   anti-join against the ``seen`` table, read only for the (upload day, file bucket) partitions
-   of this batch's files.
+   anti-join against the ``seen`` table, read only for the upload days of this batch's files.
 2. **Outputs** depend on the job: the first deliveries themselves, typed fact rows, or event-time
    revenue with a lateness rule.
 
-Every output a batch writes is partitioned by its batch id and written with dynamic partition
-overwrite, and every batch reads only state of earlier batch ids (the seen table keeps the batch
-id as a column and is rewritten per touched partition). When a run stops part-way,
-Spark replays the unfinished batch with the same id and the same input, which rewrites the same
-partitions: results neither lose nor repeat lines across restarts. Progress (source offsets) is
+A batch writes only partitions and folders of its own and reads only what earlier batches wrote.
+When a run stops part-way, Spark replays the unfinished batch with the same id and the same input,
+which writes the same output again: results neither lose nor repeat lines across restarts, and a
+stop during a write cannot harm earlier batches. Running totals are kept in two folders that
+batches use in turn, so the state of a long-running job stays small. Progress (source offsets) is
 kept in the query's checkpoint folder.
 
 Lateness. A line is late when its event time is more than ``lateness`` before the greatest event
@@ -28,12 +27,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tillroll.functions.dates import invoice_month, invoice_year
 from tillroll.functions.money import money_sum
 from tillroll.operators.feed import feed_facts, parse_lines
-from tillroll.operators.upsert import file_partition
+from tillroll.operators.upsert import UPSERT_SCHEMA
 from tillroll.schema import FEED_SCHEMA
 from tillroll.sources.workspace import join_path
 
@@ -42,6 +41,18 @@ PART = "file_part"
 BATCH = "batch"
 LATENESS = datetime.timedelta(days=7)
 
+SEEN_SCHEMA = StructType(
+    [
+        FEED_SCHEMA["file_name"],
+        FEED_SCHEMA["line_no"],
+        StructField(PART, StringType(), True),
+        StructField(BATCH, LongType(), True),
+    ]
+)
+MONTHS = "Year int, Month int, rev double, n long"
+DAYS = "WindowStart timestamp, Country string, rev double, n long"
+ARRIVALS = "batch long, last_arrival timestamp, max_at_last timestamp, max_before_last timestamp"
+
 
 def feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The landing folder as a stream of feed rows, oldest files first."""
@@ -68,74 +79,38 @@ def write_batch(df: DataFrame, path: str, batch_id: int, by: tuple[str, ...] = (
     )
 
 
-def earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    if not path_exists(spark, path):
-        return None
-    return spark.read.parquet(path).where(F.col(BATCH) < batch_id)
-
-
-# File-name buckets per upload day in the seen table; fixed for the life of a job's tables.
-SEEN_BUCKETS = 16
+def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A stored table under its declared schema; no rows if nothing has been written yet."""
+    empty = spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*empty.columns) if path_exists(spark, path) else empty
 
 
-def seen_schema() -> StructType:
-    return StructType(
-        [
-            FEED_SCHEMA["file_name"],
-            FEED_SCHEMA["line_no"],
-            StructField(BATCH, LongType(), True),
-            StructField(PART, StringType(), True),
-            StructField("file_bucket", IntegerType(), True),
-        ]
-    )
+def upload_day(file_name: str = "file_name"):
+    """The upload's day folder (``yyyy/MM/dd``) inside the file name, or 'other'."""
+    day = F.regexp_extract(file_name, r"(\d{4}/\d{2}/\d{2})", 1)
+    return F.when(day != "", F.translate(day, "/", "-")).otherwise(F.lit("other"))
 
 
-def first_deliveries(
-    spark: SparkSession, batch: DataFrame, seen_path: str, batch_id: int, buckets: int = SEEN_BUCKETS
-) -> DataFrame:
+def first_deliveries(spark: SparkSession, batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
     """Rows of keys never taken before, each from its earliest delivery in this batch.
 
-    Taken keys are kept in the ``seen`` table, partitioned by upload day and a hash bucket of the
-    file name. A batch reads and rewrites only the partitions of its own files, so the lookup
-    grows with the batch, not with the history, and every partition stays one set of files. Each
-    key carries the batch that took it: the lookup counts earlier batches only, which makes a
-    replayed batch produce the same rows again.
+    Taken keys are kept in the ``seen`` table, partitioned by upload day and batch. A batch reads
+    the days of its own files only, so the lookup grows with the batch, not with the history. It
+    counts earlier batches only, which makes a replayed batch produce the same rows again.
     """
-    bucket = F.pmod(F.xxhash64("file_name"), F.lit(buckets)).cast("int")
     earliest = (
         batch.groupBy(*KEY)
         .agg(F.min_by(F.struct("arrived_at", "line"), "arrived_at").alias("r"))
-        .select(*KEY, "r.arrived_at", "r.line")
-        .withColumn(PART, file_partition(F.col("file_name")))
-        .withColumn("file_bucket", bucket)
+        .select(*KEY, "r.arrived_at", "r.line", upload_day().alias(PART))
     )
-    # The batch's partitions: bounded by the batch, used to prune the seen table.
-    touched = earliest.select(PART, "file_bucket").distinct().collect()
-    parts = sorted({r[0] for r in touched})
-    buckets_hit = sorted({r[1] for r in touched})
-    known = None
-    if path_exists(spark, seen_path) and touched:
-        known = (
-            spark.read.schema(seen_schema())
-            .parquet(seen_path)
-            .where(F.col(PART).isin(parts) & F.col("file_bucket").isin(buckets_hit))
-        )
-        earlier = known.where(F.col(BATCH) < batch_id).select(*KEY)
-        earliest = earliest.join(earlier, KEY, "left_anti")
+    days = [r[0] for r in batch.select(upload_day()).distinct().collect()]
+    stored = [p for day in days if path_exists(spark, p := join_path(seen_path, f"{PART}={day}"))]
+    if stored:
+        seen = spark.read.schema(SEEN_SCHEMA).option("basePath", seen_path).parquet(*stored)
+        earliest = earliest.join(seen.where(F.col(BATCH) < batch_id), KEY, "left_anti")
     taken = earliest.checkpoint()
-    mine = taken.select(*KEY, F.lit(batch_id).cast("long").alias(BATCH), PART, "file_bucket")
-    merged = mine if known is None else known.unionByName(mine)
-    rewritten = (
-        merged.groupBy(*KEY, PART, "file_bucket").agg(F.min(BATCH).alias(BATCH)).checkpoint()
-    )
-    (
-        rewritten.select(*seen_schema().fieldNames())
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PART, "file_bucket")
-        .parquet(seen_path)
-    )
-    return taken.drop(PART, "file_bucket")
+    write_batch(taken.select(*KEY, PART), seen_path, batch_id, by=(PART,))
+    return taken.drop(PART)
 
 
 def kept_lines(taken: DataFrame) -> DataFrame:
@@ -153,27 +128,12 @@ class ArrivalState:
     max_at_last: datetime.datetime | None = None
     max_before_last: datetime.datetime | None = None
 
-    def overall(self):
-        vals = [v for v in (self.max_at_last, self.max_before_last) if v is not None]
-        return max(vals) if vals else None
-
 
 def _max(*vals):
     vals = [v for v in vals if v is not None]
     return max(vals) if vals else None
 
 
-def read_arrival_state(spark: SparkSession, path: str, batch_id: int) -> ArrivalState:
-    earlier = earlier_batches(spark, path, batch_id)
-    if earlier is None:
-        return ArrivalState()
-    row = earlier.orderBy(F.desc(BATCH)).limit(1).collect()
-    if not row:
-        return ArrivalState()
-    r = row[0]
-    return ArrivalState(r["last_arrival"], r["max_at_last"], r["max_before_last"])
-
-
 def mark_late(kept: DataFrame, state: ArrivalState, lateness: datetime.timedelta = LATENESS):
     """Add ``late``; return the marked rows and the state after this batch.
 
@@ -214,14 +174,6 @@ def mark_late(kept: DataFrame, state: ArrivalState, lateness: datetime.timedelta
     return marked, new
 
 
-def write_arrival_state(spark: SparkSession, state: ArrivalState, path: str, batch_id: int) -> None:
-    df = spark.createDataFrame(
-        [(state.last_arrival, state.max_at_last, state.max_before_last)],
-        "last_arrival timestamp, max_at_last timestamp, max_before_last timestamp",
-    )
-    write_batch(df, path, batch_id)
-
-
 class FeedJob:
     """One streaming job's ``foreachBatch`` handler and its folders under ``base``."""
 
@@ -244,7 +196,7 @@ class FeedJob:
             carry = ["file_name", "line_no", "arrived_at"]
             write_batch(feed_facts(parse_lines(taken, carry), carry), self.path("facts"), batch_id, by=("Country",))
             return
-        state = read_arrival_state(spark, self.path("arrivals"), batch_id)
+        state = self._arrival_state(batch_id)
         marked, new_state = mark_late(kept_lines(taken), state, self.lateness)
         marked = marked.checkpoint()
         write_batch(marked.where("late").drop("late", "threshold"), self.path("late"), batch_id)
@@ -253,88 +205,90 @@ class FeedJob:
             self._monthly(on_time, batch_id)
         else:
             self._daily(on_time, batch_id, new_state)
-        write_arrival_state(spark, new_state, self.path("arrivals"), batch_id)
+        arrivals = (batch_id, new_state.last_arrival, new_state.max_at_last, new_state.max_before_last)
+        self._keep("arrivals", spark.createDataFrame([arrivals], ARRIVALS), batch_id)
 
-    def _last_batch(self, before: int) -> int | None:
-        """The latest batch id below ``before``; every batch writes exactly one arrival-state row."""
-        earlier = earlier_batches(self.spark, self.path("arrivals"), before)
-        return None if earlier is None else earlier.agg(F.max(BATCH)).first()[0]
+    def _slot(self, name: str, batch_id: int) -> str:
+        """Folder of a batch's running state: two for each name, used in turn."""
+        return self.path(f"{name}/slot-{batch_id % 2}")
 
-    def _previous(self, name: str, batch_id: int) -> DataFrame | None:
-        """The snapshot ``name`` written by the latest batch before ``batch_id`` (None if none).
+    def _keep(self, name: str, df: DataFrame, batch_id: int) -> None:
+        df.coalesce(1).write.mode("overwrite").parquet(self._slot(name, batch_id))
 
-        A snapshot with no rows writes no files, so it is looked up by that batch's id rather than
-        by the newest files present.
-        """
-        last = self._last_batch(batch_id)
-        if last is None or not path_exists(self.spark, self.path(name)):
-            return None
-        return self.spark.read.parquet(self.path(name)).where(F.col(BATCH) == last).drop(BATCH)
+    def _previous(self, name: str, schema: str, batch_id: int) -> DataFrame:
+        """The running state that the batch before ``batch_id`` kept; batch ids have no gaps."""
+        if batch_id == 0:
+            return self.spark.createDataFrame([], schema)
+        return read_table(self.spark, self._slot(name, batch_id - 1), schema)
+
+    def _arrival_state(self, batch_id: int) -> ArrivalState:
+        r = self._previous("arrivals", ARRIVALS, batch_id).first()
+        return ArrivalState() if r is None else ArrivalState(r["last_arrival"], r["max_at_last"], r["max_before_last"])
+
+    def _latest(self, name: str, schema: str) -> DataFrame:
+        """The running state after the last finished batch."""
+        slots = [read_table(self.spark, self._slot("arrivals", i), ARRIVALS).first() for i in (0, 1)]
+        return self._previous(name, schema, max((r[BATCH] + 1 for r in slots if r is not None), default=0))
 
     def _monthly(self, on_time: DataFrame, batch_id: int) -> None:
-        """Cumulative revenue and lines per event month, one small snapshot per batch."""
+        """Cumulative revenue and lines per event month, kept as running state."""
         part = on_time.groupBy(invoice_year().alias("Year"), invoice_month().alias("Month")).agg(
             money_sum("Revenue").alias("rev"), F.count(F.lit(1)).alias("n")
         )
-        prev = self._previous("totals", batch_id)
-        if prev is not None:
-            part = part.unionByName(prev)
+        part = part.unionByName(self._previous("totals", MONTHS, batch_id))
         totals = part.groupBy("Year", "Month").agg(money_sum("rev").alias("rev"), F.sum("n").alias("n"))
-        write_batch(totals.coalesce(1), self.path("totals"), batch_id)
+        self._keep("totals", totals, batch_id)
 
     def _daily(self, on_time: DataFrame, batch_id: int, state: ArrivalState) -> None:
-        """Per event day and country; a day is emitted once the lateness rule closes it."""
+        """Per event day and country; a day is emitted once the lateness rule closes it.
+
+        More lines of the latest delivery may come with the next batch. They are measured against
+        deliveries before it, so only those can close a day.
+        """
         part = on_time.groupBy(
             F.date_trunc("day", "InvoiceDate").alias("WindowStart"), "Country"
         ).agg(money_sum("Revenue").alias("rev"), F.count(F.lit(1)).alias("n"))
-        prev = self._previous("open_days", batch_id)
-        if prev is not None:
-            part = part.unionByName(prev)
+        part = part.unionByName(self._previous("open_days", DAYS, batch_id))
         days = part.groupBy("WindowStart", "Country").agg(money_sum("rev").alias("rev"), F.sum("n").alias("n"))
-        overall = state.overall()
-        if overall is None:
+        if state.max_before_last is None:
             closed = F.lit(False)
         else:
-            horizon = overall - self.lateness
+            horizon = state.max_before_last - self.lateness
             closed = F.col("WindowStart") + F.expr("INTERVAL 1 DAY") <= F.lit(horizon)
         days = days.withColumn("closed", closed).checkpoint()
         write_batch(days.where("closed").drop("closed"), self.path("emitted_days"), batch_id)
-        write_batch(days.where(~F.col("closed")).drop("closed").coalesce(1), self.path("open_days"), batch_id)
+        self._keep("open_days", days.where(~F.col("closed")).drop("closed"), batch_id)
 
     # Results, read back from the job's tables.
 
     def deduplicated(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("lines")).select("file_name", "line_no", "arrived_at", "line")
+        fields = [FEED_SCHEMA[c] for c in ("file_name", "line_no", "arrived_at", "line")]
+        return read_table(self.spark, self.path("lines"), StructType(fields))
 
     def facts(self) -> DataFrame:
-        cols = ["file_name", "line_no", "arrived_at", "InvoiceNo", "StockCode", "Description", "Quantity",
-                "InvoiceDate", "UnitPrice", "CustomerID", "Revenue", "Country"]
-        return self.spark.read.parquet(self.path("facts")).select(*cols)
+        return read_table(self.spark, self.path("facts"), UPSERT_SCHEMA)
 
     def monthly_revenue(self) -> DataFrame:
-        last = self._previous("totals", 1 << 62)
-        if last is None:
-            return self.spark.createDataFrame([], "Year int, Month int, TotalRevenue double, Lines bigint")
-        return last.select(
-            "Year", "Month", F.col("rev").alias("TotalRevenue"), F.col("n").alias("Lines")
-        ).orderBy("Year", "Month")
+        return (
+            self._latest("totals", MONTHS)
+            .select("Year", "Month", F.col("rev").alias("TotalRevenue"), F.col("n").alias("Lines"))
+            .orderBy("Year", "Month")
+        )
+
+    def closed_days(self) -> DataFrame:
+        """Days that no later line can change."""
+        return read_table(self.spark, self.path("emitted_days"), DAYS)
 
     def daily_country_revenue(self) -> DataFrame:
-        parts = []
-        if path_exists(self.spark, self.path("emitted_days")):
-            parts.append(self.spark.read.parquet(self.path("emitted_days")).drop(BATCH))
-        still_open = self._previous("open_days", 1 << 62)
-        if still_open is not None:
-            parts.append(still_open)
-        if not parts:
-            return self.spark.createDataFrame([], "WindowStart timestamp, Country string, Revenue double, Lines bigint")
-        out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        return out.select(
-            "WindowStart", "Country", F.col("rev").alias("Revenue"), F.col("n").alias("Lines")
-        ).orderBy("WindowStart", F.asc_nulls_last("Country"))
+        return (
+            self.closed_days()
+            .unionByName(self._latest("open_days", DAYS))
+            .select("WindowStart", "Country", F.col("rev").alias("Revenue"), F.col("n").alias("Lines"))
+            .orderBy("WindowStart", F.asc_nulls_last("Country"))
+        )
 
     def late_lines(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("late"))
+        return read_table(self.spark, self.path("late"), UPSERT_SCHEMA)
 
 
 def run_available(
