@@ -34,6 +34,7 @@ CASES = [
     (catalog.unknown_stock_codes, catalog.UNKNOWN_STOCK_CODES_SQL),
     (catalog.customer_lifetime_value, catalog.CUSTOMER_LIFETIME_VALUE_SQL),
     (catalog.price_changes, catalog.PRICE_CHANGES_SQL),
+    (customers.repurchase_training_set, customers.REPURCHASE_TRAINING_SET_SQL),
 ]
 
 

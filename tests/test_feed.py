@@ -3,9 +3,12 @@
 import datetime
 import math
 import os
+import re
+import statistics
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests import feed_rules as ref
@@ -174,3 +177,56 @@ def test_late_file_summary_matches_sql(spark, odd_dir, data_dir):
 
     for d in (data_dir, odd_dir):
         assert_matches(feed_jobs.late_file_summary(spark, d), d, feed_jobs.LATE_FILE_SUMMARY_SQL, ordered=True)
+
+
+def _parsed(lines):
+    """Parsed data lines of a {(file_name, line_no): row} mapping, by file."""
+    return [
+        (name, ref.parse(r["line"])) for (name, no), r in lines.items() if no != 1 and ref.strip_cr(r["line"]) != ""
+    ]
+
+
+def test_store_day_completeness(spark, odd_dir):
+    latest = _latest(_rows(odd_dir))
+    invoices = {}
+    for name, _ in latest:
+        m = re.fullmatch(r"drops/(\d{4})/(\d{2})/(\d{2})/([^/]+)\.csv", name)
+        if m:
+            invoices[name] = (m[4], datetime.date(*map(int, m.groups()[:3])), set())
+    for name, p in _parsed(latest):
+        if name in invoices and p[0] is not None:
+            invoices[name][2].add(p[0])
+    counts = {(store, day): len(numbers) for store, day, numbers in invoices.values()}
+    end = max(day for _, day in counts)
+    exp = {}
+    for store in {s for s, _ in counts}:
+        own = {d: n for (s, d), n in counts.items() if s == store}
+        usual, day = statistics.median(own.values()), min(own)
+        while day <= end:
+            n = own.get(day, 0)
+            exp[store, day] = (day in own, n, usual, n / usual * 100 if usual else None)
+            day += datetime.timedelta(days=1)
+    got = feed_jobs.store_day_completeness(spark, odd_dir).collect()
+    assert len(got) == len(exp)
+    for r in got:
+        assert tuple(r)[2:5] == exp[r.Store, r.Day][:3]
+        assert r.PctOfUsual == pytest.approx(exp[r.Store, r.Day][3])
+
+
+def test_revenue_as_known(spark, odd_dir):
+    rows = _rows(odd_dir)
+    months = sorted({(r["arrived_at"].year, r["arrived_at"].month) for r in rows})
+    (year, month), exp = months[0], {}
+    while (year, month) <= months[-1]:
+        seen = [r for r in rows if (r["arrived_at"].year, r["arrived_at"].month) <= (year, month)]
+        for _, p in _parsed(_latest(seen)):
+            if ref.is_clean(p):
+                f = ref.fact(p)
+                key = (f"{year:04d}-{month:02d}", f[4] and f[4].year, f[4] and f[4].month)
+                total, n = exp.get(key, (None, 0))
+                exp[key] = (total if f[7] is None else (total or 0.0) + f[7], n + 1)
+        year, month = (year + month // 12, month % 12 + 1)
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in feed_jobs.revenue_as_known(spark, odd_dir).collect()}
+    assert set(got) == set(exp)
+    for key, (total, n) in exp.items():
+        assert got[key][1] == n and got[key][0] == pytest.approx(total), key

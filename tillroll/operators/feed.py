@@ -16,7 +16,8 @@ from tillroll.functions.csvline import (
     typed_raw_columns,
     whole_int,
 )
-from tillroll.functions.dates import parse_invoice_date_utc
+from tillroll.functions.dates import invoice_month, invoice_year, parse_invoice_date_utc
+from tillroll.functions.money import money_sum
 from tillroll.operators.cleaning import clean_lines, to_facts
 from tillroll.schema import FEED_HEADER, RAW_COLUMNS
 
@@ -138,3 +139,65 @@ def late_file_summary(feed: DataFrame, late_days: int = 2) -> DataFrame:
         .withColumn("LateSharePct", F.col("LateFiles") / F.col("Files") * F.lit(100.0))
         .orderBy(F.asc_nulls_last("Store"), F.asc_nulls_first("Year"), F.asc_nulls_first("Month"))
     )
+
+
+def store_day_completeness(feed: DataFrame) -> DataFrame:
+    """Per store and calendar day: whether its upload arrived, its invoices, and the store's usual count.
+
+    Store and day come from file names like ``drops/2023/06/24/store004-012.csv``; other files are
+    left out. A store's days run from its first upload day to the latest of any store. Invoices are
+    the distinct invoice numbers, cancellations included, in the file's latest delivery; the usual
+    count is their median over the store's uploaded days.
+    """
+    name = r"^drops/(\d{4}/\d{2}/\d{2})/([^/]+)\.csv\z"
+    day = F.try_to_timestamp(F.regexp_extract("file_name", name, 1), F.lit("yyyy/MM/dd")).cast("date")
+    named = feed.where(F.col("file_name").rlike(name) & day.isNotNull())
+    counts = parse_lines(latest_deliveries(named)).groupBy("file_name").agg(
+        F.count_distinct("InvoiceNo").alias("n")
+    )
+    uploads = (
+        named.select("file_name").distinct().join(counts, "file_name", "left")
+        .select(F.regexp_extract("file_name", name, 2).alias("Store"), day.alias("Day"), F.coalesce("n", F.lit(0)).alias("n"))
+    )
+    stores = uploads.groupBy("Store").agg(F.min("Day").alias("first"), F.median("n").alias("UsualInvoices"))
+    last = uploads.agg(F.max("Day")).scalar()
+    calendar = stores.withColumn("last", last).select(
+        "Store", "UsualInvoices", F.explode(F.sequence("first", "last")).alias("Day")
+    )
+    return calendar.join(uploads, ["Store", "Day"], "left").select(
+        "Store",
+        "Day",
+        F.col("n").isNotNull().alias("Uploaded"),
+        F.coalesce("n", F.lit(0)).alias("Invoices"),
+        "UsualInvoices",
+        (F.try_divide(F.coalesce("n", F.lit(0)).cast("double"), F.col("UsualInvoices")) * 100.0).alias("PctOfUsual"),
+    )
+
+
+def revenue_as_known(feed: DataFrame) -> DataFrame:
+    """Monthly revenue as the feed showed it at the end of each month of arrivals (UTC).
+
+    A delivery counts from the month it arrived in until the month before the next delivery of its
+    file. Revenue is summed per such span first, so each delivery is parsed once, however many
+    months it stays valid.
+    """
+    month = F.trunc(F.to_date("arrived_at"), "month")
+    # The last delivery of a file in each month; earlier ones were never the state at a month's end.
+    ends = feed.groupBy("file_name", month.alias("from")).agg(F.max("arrived_at").alias("arrived_at"))
+    following = F.lead("from").over(Window.partitionBy("file_name").orderBy("from"))
+    spans = ends.withColumn("until", F.add_months(following, -1))
+    lines = feed.join(spans, ["file_name", "arrived_at"]).dropDuplicates(["file_name", "arrived_at", "line_no"])
+    span = ["from", "until"]
+    months = [invoice_year().alias("Year"), invoice_month().alias("Month")]
+    sums = feed_facts(parse_lines(lines, span), span).groupBy(*span, *months).agg(
+        money_sum("Revenue").alias("rev"), F.count(F.lit(1)).alias("n")
+    )
+    last = feed.agg(F.max(month)).scalar()
+    known = sums.withColumn("until", F.coalesce("until", last)).withColumn(
+        "as_of", F.explode(F.sequence("from", "until", F.expr("INTERVAL 1 MONTH")))
+    )
+    return (
+        known.groupBy(F.date_format("as_of", "yyyy-MM").alias("AsOfMonth"), "Year", "Month")
+        .agg(money_sum("rev").alias("TotalRevenue"), F.sum("n").alias("Lines"))
+        .orderBy("AsOfMonth", F.asc_nulls_first("Year"), F.asc_nulls_first("Month"))
+    )

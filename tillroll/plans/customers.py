@@ -148,3 +148,19 @@ i AS (SELECT year(InvoiceTime) AS y, month(InvoiceTime) AS m, InvoiceNo, count(*
 SELECT CAST(y AS INT) AS Year, CAST(m AS INT) AS Month, CAST(count(*) AS BIGINT) AS Invoices,
        avg(lines) AS AvgLines, avg(products) AS AvgProducts, CAST(max(products) AS BIGINT) AS MaxProducts
 FROM i GROUP BY ALL ORDER BY Year NULLS FIRST, Month NULLS FIRST"""
+
+
+def repurchase_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer and month: features from earlier purchases, and whether the customer bought again."""
+    return customers.repurchase_snapshots(tables.facts(spark, data_dir))
+
+
+REPURCHASE_TRAINING_SET_SQL = f"""{_DATED},
+s AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(Day)), max(Day) - INTERVAL 89 DAY,
+                                         INTERVAL 1 MONTH)) AS DATE) AS SnapshotDate FROM d),
+f AS (SELECT CustomerID, SnapshotDate, CAST(SnapshotDate - max(Day) AS INT) AS RecencyDays,
+             CAST(SnapshotDate - min(Day) AS INT) AS TenureDays,
+             CAST(count(DISTINCT InvoiceNo) AS BIGINT) AS Frequency, {money("Revenue")} AS Monetary
+      FROM d JOIN s ON Day < SnapshotDate GROUP BY CustomerID, SnapshotDate)
+SELECT f.*, CAST(EXISTS (SELECT 1 FROM d WHERE d.CustomerID = f.CustomerID AND d.Day >= f.SnapshotDate
+                         AND d.Day < f.SnapshotDate + 90) AS INT) AS BoughtAgain FROM f"""

@@ -66,6 +66,16 @@ def late_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.late_file_summary(tables.line_files(spark, data_dir))
 
 
+def store_day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and thin store uploads per day."""
+    return feed.store_day_completeness(tables.line_files(spark, data_dir))
+
+
+def revenue_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late and re-delivered files restate the revenue of earlier months."""
+    return feed.revenue_as_known(tables.line_files(spark, data_dir))
+
+
 LATE_FILE_SUMMARY_SQL = r"""WITH d AS (SELECT DISTINCT file_name, arrived_at FROM line_files),
 f AS (SELECT file_name, min(arrived_at) AS first_at, count(*) AS deliveries FROM d GROUP BY file_name),
 p AS (SELECT nullif(regexp_extract(file_name, 'store(\d+)', 1), '') AS Store, deliveries, first_at,
