@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.llm import langid, queries, toxicity
+from tillroll.llm.sampling import per_class
 
 
 @pytest.fixture(scope="session")
@@ -61,3 +62,11 @@ def test_training_without_labels(spark):
     docs = spark.createDataFrame([(1, "text")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, None), (None, 1)], "doc_id long, toxic int")
     assert toxicity.score(docs, toxicity.learn(docs, labels)).first().toxicity.score < 0.3
+
+
+def test_sample_is_the_lowest_hashes_of_each_class(spark):
+    rows = spark.range(5000).selectExpr("id", "IF(id % 50 = 0, 'rare', NULL) AS kind")
+    got = {(r.kind, r.id) for r in per_class(rows, "kind", "id", 120).collect()}
+    hashed = sorted((r.h, r.kind, r.id) for r in rows.selectExpr("xxhash64(id) AS h", "nvl(kind, '') AS kind", "id").collect())
+    frequent = [i for _, kind, i in hashed if not kind][:120]
+    assert got == {(None, i) for i in frequent} | {("rare", i) for i in range(0, 5000, 50)}

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+PARTS = 64
+
 
 def held_out(id: str, folds: int, fold: int) -> Column:
     """Whether a row belongs to the held-out fold: its id's CRC-32, as text, modulo ``folds``."""
@@ -12,8 +14,11 @@ def held_out(id: str, folds: int, fold: int) -> Column:
 def per_class(rows: DataFrame, label: str, id: str, most: int) -> DataFrame:
     """At most ``most`` rows of each class, the same on every run: those whose ids hash lowest.
 
-    Every map task sends on no more than that of a class, so a class that fills the table costs
-    no more than a rare one.
+    Every class is first cut down within ``PARTS`` parts and then as a whole, so the task that ranks
+    a class sees at most ``PARTS * most`` rows, however many tasks read the table.
     """
-    order = Window.partitionBy(label).orderBy(F.xxhash64(id), id)
-    return rows.withColumn("__place", F.row_number().over(order)).where(F.col("__place") <= most).drop("__place")
+    key = F.xxhash64(id)
+    for group in ([label, F.pmod(key, F.lit(PARTS))], [label]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(key, id))
+        rows = rows.withColumn("__place", place).where(F.col("__place") <= most).drop("__place")
+    return rows
