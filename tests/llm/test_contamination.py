@@ -43,3 +43,15 @@ def test_copies_and_edited_copies(spark):
     assert pairs[101, 1] == pairs[102, 6] == 1 and 0.7 < pairs[100, 1] < 1
     none = spark.createDataFrame([], "item_id long, text string")
     assert find_items(spark.createDataFrame([(1, "a b c d e")], "doc_id long, text string"), none).count() == 0
+
+
+def test_copies_with_an_edit_every_five_words(spark):
+    """The texts are made up for the test."""
+    item = [f"word{k}" for k in range(15)]
+    edited = [w if k % 5 != 4 or k == 14 else "other" for k, w in enumerate(item)]
+    around = [f"filler{k}" for k in range(30)]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    alone = [(1, " ".join(around + edited + around)), (2, " ".join(around))]
+    for docs, expected in [(alone, {1: 11 / 15}), ([*alone, (3, " ".join(item))], {1: 11 / 15, 3: 1.0})]:
+        got = find_items(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+        assert {r.doc_id: r.score for r in got} == expected

@@ -1,15 +1,15 @@
 """Finding benchmark items in training documents, edited copies included.
 
-Runs of a few words taken from the items are looked up in every document. Of each item, the runs
-that are rarest in the corpus serve as seeds; where a document holds a seed, the passage around it
-is aligned with the item by the Smith-Waterman algorithm, which tolerates changed, missing and added
-words.
+Runs of a few words taken from the items are looked up in every document. Where a document holds a
+run, the passage around it is aligned with every item that has this run, by the Smith-Waterman
+algorithm, which tolerates changed, missing and added words. Only items with too few words in the
+passage to reach the wanted score are passed over.
 
 Items are a query set: they go through the Spark driver in blocks of bounded size, and each block
-takes one pass over the documents. Passages found are kept as word numbers of the block's own
-vocabulary, so the texts are read once.
+takes one pass over the documents.
 """
 
+import math
 import re
 from dataclasses import dataclass
 
@@ -18,8 +18,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.sources.workspace import checkpoint_root
-
 WORD = re.compile(r"[^\W_]+")
 SEED_WORDS = 4
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -27,12 +25,15 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass
 class Block:
-    """Benchmark items as arrays of word numbers (from 1), with the sorted codes of their runs."""
+    """Benchmark items as arrays of word numbers (from 1), with the sorted codes of their runs.
+    ``holders[starts[k]:starts[k + 1]]`` are the numbers of the items that have run ``k``."""
 
     ids: list
     items: list[np.ndarray]
     vocabulary: dict[str, int]
     runs: np.ndarray
+    starts: np.ndarray
+    holders: np.ndarray
 
 
 def run_codes(words: np.ndarray) -> np.ndarray:
@@ -52,8 +53,12 @@ def prepare(items: list[tuple]) -> Block:
     """A block from (id, text) items. Items of fewer than SEED_WORDS words match nothing."""
     vocabulary: dict[str, int] = {}
     numbered = [np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in WORD.findall((t or "").lower())], np.int32) for _, t in items]
-    runs = np.unique(np.concatenate([run_codes(n) for n in numbered] or [np.zeros(0, np.uint64)]))
-    return Block([i for i, _ in items], numbered, vocabulary, runs)
+    codes = [np.unique(run_codes(n)) for n in numbered]
+    every = np.concatenate(codes or [np.zeros(0, np.uint64)])
+    order = np.argsort(every, kind="stable")
+    runs, starts = np.unique(every[order], return_index=True)
+    holders = np.repeat(np.arange(len(codes)), [len(c) for c in codes])[order]
+    return Block([i for i, _ in items], numbered, vocabulary, runs, np.append(starts, len(every)), holders)
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
@@ -71,51 +76,46 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def _passages(block: Block):
-    """Finds runs of the block's items and cuts out the passages around them."""
-    reach = max(map(len, block.items), default=0)
+def passages(block: Block, words: np.ndarray, similarity: float):
+    """The stretches (start, end) of a document around runs of the block's items, each with the
+    numbers of all items that share a run with it."""
+    if not len(block.runs):
+        return
+    # An alignment that scores enough is longer than its item by at most the points it may lose.
+    reach = math.ceil((2 - similarity) * max(map(len, block.items)))
+    codes = run_codes(words)
+    at = np.flatnonzero(codes)
+    run = np.minimum(np.searchsorted(block.runs, codes[at]), len(block.runs) - 1)
+    known = block.runs[run] == codes[at]
+    at, run = at[known], run[known]
+    cuts = np.flatnonzero(np.diff(at) > reach) + 1
+    for near, shared in zip(np.split(at, cuts), np.split(run, cuts)) if len(at) else []:
+        items = {k for r in np.unique(shared) for k in block.holders[block.starts[r] : block.starts[r + 1]].tolist()}
+        yield max(0, near[0] - reach), near[-1] + SEED_WORDS + reach, sorted(items)
 
-    def find(batches):
-        number = block.vocabulary.get
-        for batch in batches:
-            out = {"id": [], "start": [], "words": [], "runs": []}
-            for key, text in zip(batch.column("id"), batch.column("text")):
-                words = np.array([number(w, 0) for w in WORD.findall((text.as_py() or "").lower())], np.int32)
-                codes = run_codes(words)
-                at = np.flatnonzero(codes)
-                at = at[block.runs[np.minimum(np.searchsorted(block.runs, codes[at]), len(block.runs) - 1)] == codes[at]] if len(block.runs) else at[:0]
-                for near in np.split(at, np.flatnonzero(np.diff(at) > reach) + 1) if len(at) else []:
-                    a, b = max(0, near[0] - reach), near[-1] + SEED_WORDS + reach
-                    out["id"].append(key.as_py())
-                    out["start"].append(a)
-                    out["words"].append(words[a:b])
-                    out["runs"].append(np.unique(codes[near]).view(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(out["id"], batch.schema.field("id").type),
-                    pa.array(out["start"], pa.int32()),
-                    pa.array(out["words"], pa.list_(pa.int32())),
-                    pa.array(out["runs"], pa.list_(pa.int64())),
-                ],
-                ["id", "start", "words", "runs"],
-            )
-
-    return find
-
-
-def _alignments(block: Block, seeds: dict[int, list[int]], similarity: float):
-    """Aligns each passage with the items that share a seed with it."""
+
+def _matches(block: Block, similarity: float):
+    """Aligns the passages of each document with the items that share a run with them."""
 
     def score(batches):
+        number = block.vocabulary.get
+        present = np.zeros(len(block.vocabulary) + 1, bool)
         for batch in batches:
             out = []
-            for key, start, words, runs in zip(*[batch.column(k) for k in ("id", "start", "words", "runs")]):
-                passage = words.values.to_numpy()
-                for k in sorted({k for r in runs.values.to_numpy().tolist() for k in seeds.get(r, ())}):
-                    item = block.items[k]
-                    best, end = align(item, passage)
-                    if best >= similarity * len(item):
-                        out.append((key.as_py(), k, best / len(item), start.as_py() + end))
+            for key, text in zip(batch.column("id"), batch.column("text")):
+                words = np.array([number(w, 0) for w in WORD.findall((text.as_py() or "").lower())], np.int32)
+                for start, end, items in passages(block, words, similarity):
+                    passage = words[start:end]
+                    present[:] = False
+                    present[passage] = True
+                    present[0] = False
+                    for k in items:
+                        item = block.items[k]
+                        if np.count_nonzero(present[item]) < similarity * len(item):
+                            continue  # each point takes a word of the item
+                        best, last = align(item, passage)
+                        if best >= similarity * len(item):
+                            out.append((key.as_py(), k, best / len(item), start + last))
             columns = list(zip(*out)) or [()] * 4
             types = [batch.schema.field("id").type, pa.int32(), pa.float64(), pa.int32()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["id", "item", "score", "last_word"])
@@ -123,19 +123,6 @@ def _alignments(block: Block, seeds: dict[int, list[int]], similarity: float):
     return score
 
 
-def rare_seeds(block: Block, found: dict[int, int]) -> dict[int, list[int]]:
-    """Items by seed: of each item, the runs no more frequent than its median run. ``found`` has
-    the number of passages by run, so an item that leaked everywhere still has seeds."""
-    seeds: dict[int, list[int]] = {}
-    for k, item in enumerate(block.items):
-        runs = np.unique(run_codes(item)).view(np.int64).tolist()
-        counts = np.array([found.get(r, 0) for r in runs])
-        for r, rare in zip(runs, counts <= np.median(counts) if len(counts) else []):
-            if rare:
-                seeds.setdefault(r, []).append(k)
-    return seeds
-
-
 def find_items(
     docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text",
     similarity: float = 0.5, block_items: int = 5000,
@@ -144,20 +131,16 @@ def find_items(
     ``score`` (alignment score over item length, 1 for an exact copy) and ``last_word``, the
     number of the document's word at which that alignment ends.
 
-    Case and punctuation are ignored. Null and empty texts match nothing, and of documents that
+    A copy is found by any SEED_WORDS words in a row that it shares with the item. Case and punctuation are ignored. Null and empty texts match nothing, and of documents that
     share an id the best score counts. Further columns are left out.
     """
-    checkpoint_root(docs.sparkSession)
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
     kind, item_kind = rows.schema["id"].dataType, benchmark.schema[item].dataType
     spark, pairs, pending = docs.sparkSession, None, []
 
     def matches(items: list[tuple]) -> DataFrame:
         block = prepare(items)
-        passages = rows.mapInArrow(_passages(block), f"id {kind.simpleString()}, start int, words array<int>, runs array<long>").checkpoint()
-        counts = passages.select(F.explode("runs").alias("run")).groupBy("run").count()
-        seeds = rare_seeds(block, {r.run: r["count"] for r in counts.collect()})  # at most the runs of the block
-        scored = passages.mapInArrow(_alignments(block, seeds, similarity), f"id {kind.simpleString()}, item int, score double, last_word int")
+        scored = rows.mapInArrow(_matches(block, similarity), f"id {kind.simpleString()}, item int, score double, last_word int")
         names = spark.createDataFrame(list(enumerate(block.ids)), f"number int, item_id {item_kind.simpleString()}")
         return scored.join(F.broadcast(names), F.col("item") == F.col("number")).select("id", "item_id", "score", "last_word")
 
