@@ -44,6 +44,12 @@ def test_mix_meets_its_targets(spark):
     assert mix(docs.limit(0), [1.0]).count() == 0
 
 
+def test_source_of_blank_texts(spark):
+    rows = [(1, "blank", " \n"), (2, "blank", None), *[(k, "full", "some words here") for k in range(3, 13)]]
+    got = mix(spark.createDataFrame(rows, "doc_id long, source string, text string"), [1.0, 1.0]).collect()
+    assert {r.doc_id: (r.target, r.copies) for r in got} == {1: (0, 0), 2: (0, 0)} | {k: (30, 1) for k in range(3, 13)}
+
+
 def test_word_count(spark):
     texts = [None, "", " \t", "a", " a  b\n\x0bc ", "a b c"]
     rows = spark.createDataFrame([(t,) for t in texts], "text string").select(word_count("text")).collect()

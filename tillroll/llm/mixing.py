@@ -57,15 +57,16 @@ def source_targets(sizes: DataFrame, weights: list[float], max_epochs: float = 3
 
 #: Walks the strata of a source from the largest documents down. ``copies`` is what a stratum must
 #: take per document to meet its share and what is carried over; its whole part is certain, the
-#: rest is the inclusion probability of one more copy for ``extra`` of its documents.
+#: rest is the inclusion probability of one more copy for ``extra`` of its documents. ``share`` is
+#: the target in copies of the whole source.
 PLAN_STRATA = """
 aggregate(
   reverse(array_sort(collect_list(named_struct('band', band, 'docs', docs, 'words', words)))),
   named_struct('carry', 0D, 'plan', cast(array() AS array<struct<band: int, certain: int, inclusion: double, extra: bigint>>)),
   (state, s) -> transform(
-    array(if(s.words = 0, 0D, greatest(0D, least({max_epochs}D, target / source_size + state.carry / s.words)))),
+    array(if(s.words = 0, 0D, greatest(0D, least({max_epochs}D, share + state.carry / s.words)))),
     copies -> named_struct(
-      'carry', state.carry + s.words * (target / source_size)
+      'carry', state.carry + s.words * share
         - s.words * (floor(copies) + round((copies - floor(copies)) * s.docs) / s.docs),
       'plan', concat(state.plan, array(named_struct(
         'band', s.band, 'certain', cast(floor(copies) AS int), 'inclusion', copies - floor(copies),
@@ -105,7 +106,8 @@ def mix(
     targets = source_targets(strata.groupBy("source").agg(F.sum("words").alias("source_size")), weights, max_epochs)
     plan = (
         strata.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-        .groupBy("source", "source_size", "target")
+        .withColumn("share", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
+        .groupBy("source", "source_size", "target", "share")
         .agg(F.expr(PLAN_STRATA.format(max_epochs=float(max_epochs))).alias("plan"))
         .select("source", "source_size", "target", F.inline("plan"))
     ).checkpoint()
