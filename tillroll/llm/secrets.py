@@ -4,7 +4,7 @@ Three patterns report by their look alone: assignments to telling names, cloud a
 long hex strings. Other candidates are reported only when their structure holds up: base64 and hex
 strings are decoded and must parse as a private key (nested DER lengths that fill the content
 exactly, or the length-prefixed OpenSSH layout), and dotted strings must have a signed token's JSON
-header.
+header. Keys may be wrapped over lines, and the line breaks and signs may be escaped as in JSON.
 """
 
 import base64
@@ -24,16 +24,31 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-PEM = re.compile(r"-----BEGIN ([A-Z ]{0,20}PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----", re.ASCII)
-ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}={0,2}")
+#: Characters that JSON and environment files may write with backslashes: line breaks, and / + =.
+BREAK = r"\\++(?:[nrt]|u000[ADad]|\r?\n)"
+SIGN = r"\\++(?:/|u002[BFbf])"
+PAD = r"(?:=|\\++u003[Dd])"
+ESCAPED = re.compile(rf"{BREAK}|{SIGN}|\\++u003[Dd]")
+PEM = re.compile(rf"-----BEGIN ([A-Z ]{{0,20}}PRIVATE KEY)-----((?:[A-Za-z0-9+/\s]++|{BREAK}|{SIGN}|{PAD})++)-----END \1-----", re.ASCII)
+#: The first line of what may be a key: DER sequences and OpenSSH keys start with these letters.
+ENCODED = re.compile(rf"(?:(?<![A-Za-z0-9+/_-])|(?<=\\[nrt]))(?=M[A-P]|b3Bl)(?:[A-Za-z0-9+/_-]|{SIGN}){{40,}}+")
+NEXT_LINE = re.compile(rf"(?:\s|{BREAK})++((?:[A-Za-z0-9+/_-]++|{SIGN})++)", re.ASCII)
+PADDING = re.compile(rf"{PAD}{{0,2}}")
 DOTTED = re.compile(r"(?<![A-Za-z0-9_-])(ey[A-Za-z0-9_-]{10,})\.([A-Za-z0-9_-]{2,})\.([A-Za-z0-9_-]*)")
 
 SEQUENCE, INTEGER, OCTETS = 0x30, 0x02, 0x04
 
 
+def _plain(text: str) -> str:
+    """Text without white space and with escaped characters resolved."""
+    if "\\" in text:
+        text = ESCAPED.sub(lambda m: chr(int(m[0][-4:], 16)) if "u" in m[0] else "/" if m[0][-1] == "/" else "", text)
+    return "".join(text.split())
+
+
 def _decoded(text: str) -> bytes:
     """Bytes of a base64 string in either alphabet, padded or not; empty if it is none."""
-    text = "".join(text.split()).rstrip("=").replace("-", "+").replace("_", "/")
+    text = _plain(text).rstrip("=").replace("-", "+").replace("_", "/")
     try:
         return base64.b64decode(text + "=" * (-len(text) % 4), validate=True)
     except binascii.Error:
@@ -82,6 +97,43 @@ def is_private_key(data: bytes) -> bool:
     return tags[1:2] == [OCTETS] and len(inner[1][1]) >= 16
 
 
+def _claimed_size(data: bytes) -> int:
+    """The size in bytes that the first fields of a private key state; 0 if ``data`` starts none."""
+    if data.startswith(b"openssh-key-v1\0"):
+        at, fields = 15, 3  # cipher, key derivation and its options; then the public keys and the private part
+        for counted in (False, True):
+            while fields:
+                if at + 4 > len(data):
+                    return 0
+                at, fields = at + 4 + int.from_bytes(data[at : at + 4]), fields - 1
+            if not counted:
+                at, fields = at + 4, int.from_bytes(data[at : at + 4]) + 1
+        return at
+    width = max(0, data[1] - 0x80) if data[:1] == b"\x30" and len(data) > 8 else 9
+    if width > 4 or data[2 + width : 4 + width] != bytes([INTEGER, 1]):
+        return 0
+    return 2 + width + (int.from_bytes(data[2 : 2 + width]) if width else data[1])
+
+
+def _key_end(text: str, line: re.Match) -> int:
+    """Where the base64 private key ends whose first line is ``line``; 0 if there is none."""
+    body, at = _plain(line[0]), line.end()
+    ends, size = {len(body): at}, _claimed_size(_decoded(body[:40]))
+    ssh = body.startswith("b3Bl")  # only the whole key tells its size
+    if size or ssh:
+        parts, length = [body], len(body)
+        while (ssh or length * 3 < size * 4) and (m := NEXT_LINE.match(text, at)):
+            parts.append(_plain(m[1]))
+            length, at = length + len(parts[-1]), m.end()
+            ends[length] = at
+        body = "".join(parts)
+        size = _claimed_size(_decoded(body[: len(body) // 4 * 4])) if ssh else size
+        length = -(-size * 4 // 3)
+        if length in ends and is_private_key(_decoded(body[:length])):
+            return PADDING.match(text, ends[length]).end()
+    return PADDING.match(text, line.end()).end() if is_private_key(_decoded(line[0])) else 0
+
+
 def is_token_header(text: str) -> bool:
     """Whether a base64url string is the JSON header of a signed token."""
     try:
@@ -102,7 +154,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
             found.append(("key", *m.span()))
     if "-----BEGIN" in text:
         found += [("pem", *m.span()) for m in PEM.finditer(text) if is_private_key(_decoded(m[2]))]
-    found += [("key", *m.span()) for m in ENCODED.finditer(text) if is_private_key(_decoded(m[0]))]
+    found += [("key", m.start(), end) for m in ENCODED.finditer(text) if (end := _key_end(text, m))]
     found += [("jwt", *m.span()) for m in DOTTED.finditer(text) if is_token_header(m[1])]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
