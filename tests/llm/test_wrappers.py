@@ -41,6 +41,17 @@ def test_extraction(spark):
     assert wrappers.extract(pages.limit(0)).count() == 0
 
 
+def test_marks_that_are_no_furniture():
+    article = "<article><h2 id='social-impact'>Impact</h2><p>Text of it<section id='related-work'><h3 id=comments>Work</h3><p>More</section></article>"
+    text = "Impact\nText of it\nWork\nMore"
+    for around in ("div class='layout has-sidebar'", "div class=no-sidebar", "div class='widget'", "form id=aspnet"):
+        html = f"<body><{around}>{article}</{around.split()[0]}><div class='ad-1'>Buy</div></body>"
+        assert wrappers.main_text(html, None) == text
+    comments = "<div class=comments><article>A comment that is longer than the text of the page</article></div>"
+    assert wrappers.main_text(f"<body>{article}{comments}</body>", "body") == text
+    assert wrappers.main_text("<body><div class=post><p>A text without an article element</div><div class=related><article>Teaser</article></div>", "body") == "A text without an article element"
+
+
 def test_long_and_deep_pages():
     long = "<article>" + "<p>word" * 100_000 + "</article>"
     assert wrappers.main_text(long, None).count("\n") == 99_999

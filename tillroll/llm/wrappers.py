@@ -38,6 +38,7 @@ DEEPEST = 150
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that hold other blocks; an article is one of them.
 CONTAINERS = set("article body center div html main section table tbody td tr".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 #: Elements that start and end a line of text.
 BLOCKS = CONTAINERS | set(
     "address aside blockquote caption dd details dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr legend li nav ol"
@@ -47,7 +48,7 @@ BLOCKS = CONTAINERS | set(
 ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 #: Elements that are never part of an article.
 FURNITURE = set("aside button dialog footer form head iframe menu nav noscript script select style svg template textarea title".split())
-#: Words in class, id and role attributes that mark menus, notices, adverts, comments and the like.
+#: Whole names in class, id and role attributes that mark menus, notices, adverts, comments and the like.
 CUES = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies"
     " disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo related"
@@ -78,9 +79,12 @@ class Node:
 
 def parse(html: str) -> Node:
     """The elements of a page. Unknown and unbalanced tags are tolerated; comments, scripts and
-    styles are left out."""
+    styles are left out. What is marked as a menu, notice or the like is skipped, unless it holds
+    the page's article."""
     root = Node("", "")
     stack, at = [root], 0
+    #: The left-out elements around each article or main element.
+    around: list[tuple[Node, list[Node]]] = []
 
     def add_text(end: int) -> None:
         if end > at:
@@ -110,18 +114,31 @@ def parse(html: str) -> Node:
                 if stack[depth].tag in BLOCKS:
                     break
         named = {k.lower(): (a or b or c).lower() for k, a, b, c in ATTRIBUTE.findall(m[4])} if "=" in m[4] else {}
-        words = {w for v in named.values() for w in re.split(r"[^a-z]+", v)} if named else set()
+        names = {w.strip("-_0123456789") for k, v in named.items() if k != "id" or tag not in HEADINGS for w in v.split()}
         inside = any(n.tag in ("article", "main") for n in stack)
-        skip = tag in FURNITURE or bool(words & CUES and tag not in ("html", "body", "article", "main")) or tag == "header" and not inside
+        skip = tag in FURNITURE or bool(names & CUES and tag not in ("html", "body", "article", "main")) or tag == "header" and not inside
         name = re.sub(r"\d+", "", next(iter(named.get("class", named.get("id", "")).split()), ""))
         node = Node(f"{tag}.{name}" if name else tag, tag, skip)
         stack[-1].items.append(node)
+        if tag in ("article", "main"):
+            around.append((node, [n for n in stack if n.skip]))
         if tag not in VOID and not m[4].endswith("/") and len(stack) < DEEPEST:
             stack.append(node)
     add_text(len(html))
+    if all(outer for _, outer in around):  # otherwise these are comments or teasers beside the article
+        rest = _shown(root) if around else 0
+        for node, outer in around:
+            if all(n.tag not in FURNITURE or n.tag == "form" for n in outer) and (node.tag == "main" or _shown(node) > rest):
+                for n in outer:
+                    n.skip = False
     return root
 
 
+def _shown(node: Node) -> int:
+    """Length of the texts in an element, without those of left-out elements inside it."""
+    return node.length if node.label == "#" else sum(_shown(i) for i in node.items if not i.skip)
+
+
 def fold(items: list[Node]) -> list[Node]:
     """Neighbouring groups of the same tags as one repeated group."""
     out, k = [], 0
