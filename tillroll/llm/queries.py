@@ -4,10 +4,12 @@ Every function takes ``(spark, data_dir)``, reads its whole tables and returns o
 per pair found.
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import contamination, langid, mixing, simhash, templates, toxicity, vectors, wrappers
+from tillroll.llm import contamination, langid, mixing, simhash, templates, tokens, toxicity, vectors, wrappers
 from tillroll.llm.sampling import held_out
 from tillroll.llm.secrets import secrets
 from tillroll.plans.tables import table
@@ -15,6 +17,8 @@ from tillroll.plans.tables import table
 PATTERNS = ["assign", "access", "hex"]
 MIX_WEIGHTS = [1.0, 2.0, 3.0]
 TOXIC_FROM = 0.3
+VOCABULARY = "word_bpe_49k.json"
+CONTEXT_TOKENS = 2048
 
 
 def _listed(spans: Column) -> Column:
@@ -87,3 +91,10 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of documents and benchmark items found in them."""
     return contamination.find_items(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of each document, and whether it exceeds a context of 2,048. The vocabulary lies in the
+    folder that the environment variable TOKENIZER_DIR names."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return tokens.count_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), CONTEXT_TOKENS)
