@@ -1,8 +1,9 @@
 """Counting the tokens of texts with a given tokenizer.
 
 Texts are encoded in batches of similar size in bytes, and only the counts leave the Python workers.
-A text too long for a batch is cut where a single space stands between two word characters. No token
-reaches across such a space, so the counts of the parts add up to that of the whole text.
+No token reaches across a single space before a word character, so texts may be cut there and the
+counts of the parts add up to that of the whole text. Long texts are cut so to fit a batch, and within
+a batch every text is cut at all such spaces, so that what recurs is encoded once.
 """
 
 import os
@@ -17,8 +18,9 @@ from pyspark.sql import functions as F
 
 #: Characters of a text after which the next safe place to cut is taken.
 PART = 50_000
-BATCH_BYTES = 1_000_000
-SAFE = re.compile(r"(?<=\w) (?=\w)")
+BATCH_BYTES = 8_000_000
+SAFE = re.compile(r"(?<=\S) (?=\w)")
+BEFORE_SPACE = re.compile(r"(?<=\S)(?= \w)")
 
 
 def encoder(kind: str, vocabulary: bytes) -> Callable[[list[str]], list[int]]:
@@ -72,14 +74,19 @@ def n_tokens(text: str, tokenizer: str, part: int = PART) -> Column:
     along, so executors need no copy. Null texts have no tokens.
     """
     kind, vocabulary = Path(tokenizer).suffix, Path(tokenizer).read_bytes()
+    keep_space = kind == ".json"
+    cut = (BEFORE_SPACE if keep_space else SAFE).split
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         lengths = encoder(kind, vocabulary)
         for texts in batches:
             total = np.zeros(len(texts), np.int64)
-            for owners, batch in balanced(texts, part, BATCH_BYTES, kind == ".json"):
-                np.add.at(total, owners, lengths(batch))
+            for owners, batch in balanced(texts, part, BATCH_BYTES, keep_space):
+                pieces = [cut(text) for text in batch]
+                distinct = list(set().union(*pieces))
+                known = dict(zip(distinct, lengths(distinct)))
+                np.add.at(total, owners, [sum(map(known.__getitem__, p)) for p in pieces])
             yield pd.Series(total)
 
     return count(F.coalesce(F.col(text), F.lit("")))
