@@ -189,3 +189,17 @@ def test_publish_and_chart_counts(spark, data_dir):
     charts_ = {r.chart: r.row_count for r in publish.build_chart_tables(spark, data_dir).collect()}
     assert charts_["chart_monthly_revenue"] == counts["monthly_sales"]
     assert charts_["chart_top_products"] == 10
+
+
+def test_replaced_lines_lead_to_new_facts(spark, small_dir, tmp_path):
+    """Also if the new file is older than the facts, as after a copy that keeps times."""
+    lines = invoices.read_lines_parquet(spark, os.path.join(small_dir, "invoice_lines.parquet"))
+    path = str(tmp_path / "invoice_lines.parquet")
+    lines.write.parquet(path)
+    before = invoices.read_facts(spark, ingest.stored_facts(spark, str(tmp_path))).count()
+    lines.limit(100).write.mode("overwrite").parquet(path)
+    for name in os.listdir(path):
+        os.utime(os.path.join(path, name), (1e9, 1e9))
+    os.utime(path, (1e9, 1e9))
+    after = invoices.read_facts(spark, ingest.stored_facts(spark, str(tmp_path))).count()
+    assert 0 < after < before

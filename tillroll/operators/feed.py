@@ -181,7 +181,7 @@ def revenue_as_known(feed: DataFrame) -> DataFrame:
     file. Revenue is summed per such span first, so each delivery is parsed once, however many
     months it stays valid.
     """
-    month = F.trunc(F.to_date("arrived_at"), "month")
+    month = F.trunc(F.to_date(F.to_utc_timestamp("arrived_at", F.current_timezone())), "month")
     # The last delivery of a file in each month; earlier ones were never the state at a month's end.
     ends = feed.groupBy("file_name", month.alias("from")).agg(F.max("arrived_at").alias("arrived_at"))
     following = F.lead("from").over(Window.partitionBy("file_name").orderBy("from"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import calendar, cancellations
+from tillroll.operators import calendar, cancellations, matching
 from tillroll.plans import sales, tables
 from tillroll.plans.sql import CLEAN_LINES_CTE, RAW_LINES_CTE, YEAR_MONTH, money
 
@@ -139,3 +139,21 @@ r AS (SELECT StockCode, CAST(count_if(is_return) AS BIGINT) AS ReturnLines,
         CAST(coalesce(sum(CASE WHEN is_clean THEN Quantity END), 0) AS BIGINT) AS SoldUnits
       FROM k GROUP BY StockCode)
 SELECT *, ReturnedUnits / nullif(SoldUnits, 0) * 100 AS ReturnRatePct FROM r WHERE ReturnLines > 0"""
+
+
+def match_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sale each cancelled line takes back, and after how many days."""
+    return matching.match_cancellations(tables.invoice_lines(spark, data_dir))
+
+
+MATCH_CANCELLATIONS_SQL = f"""WITH {RAW_LINES_CTE},
+c AS (SELECT row_number() OVER () AS id, * FROM lines
+      WHERE starts_with(InvoiceNo, 'C') AND Quantity < 0 AND CustomerID IS NOT NULL),
+s AS (SELECT * FROM lines
+      WHERE NOT starts_with(InvoiceNo, 'C') AND Quantity > 0 AND CustomerID IS NOT NULL),
+m AS (SELECT id, max({{'t': s.InvoiceTime, 'i': s.InvoiceNo}}) AS sale FROM c JOIN s
+      ON s.CustomerID = c.CustomerID AND s.StockCode = c.StockCode AND s.InvoiceTime <= c.InvoiceTime
+         AND s.Quantity >= -c.Quantity GROUP BY id)
+SELECT InvoiceNo, CustomerID, StockCode, Quantity, UnitPrice, InvoiceTime AS CancelTime, sale.i AS SaleInvoiceNo,
+       sale.t AS SaleTime, CAST(date_diff('day', CAST(sale.t AS DATE), CAST(InvoiceTime AS DATE)) AS INT) AS DaysToCancel
+FROM c LEFT JOIN m USING (id)"""

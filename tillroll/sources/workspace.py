@@ -5,6 +5,7 @@ executor can reach. A session without that setting gets a fresh local folder onl
 on a cluster the setting is required.
 """
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -48,12 +49,39 @@ def join_path(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts]) if "://" in base else os.path.join(base, *parts)
 
 
-def modified_at(spark: SparkSession, path: str) -> int | None:
-    """Latest modification time in milliseconds of a file, or of a folder and the files in it; None if absent."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system of a path and the path itself, as Spark sees them."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def contents_digest(spark: SparkSession, path: str) -> str | None:
+    """A digest of the names, sizes and modification times of a file or of all files in a folder;
+    None if there is nothing."""
+    fs, p = hadoop_path(spark, path)
+    if not fs.exists(p):
+        return None
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return hashlib.sha256(repr(sorted(found)).encode()).hexdigest()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Store a short text in a file, in place of what it held."""
+    fs, p = hadoop_path(spark, path)
+    out = fs.create(p, True)
+    out.writeUTF(text)
+    out.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text that :func:`write_note` stored; None without one."""
+    fs, p = hadoop_path(spark, path)
     if not fs.exists(p):
         return None
-    times = [fs.getFileStatus(p).getModificationTime()]
-    return max(times + [s.getModificationTime() for s in fs.listStatus(p)])
+    note = fs.open(p)
+    text = note.readUTF()
+    note.close()
+    return text
