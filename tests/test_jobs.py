@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches
@@ -203,3 +204,17 @@ def test_replaced_lines_lead_to_new_facts(spark, small_dir, tmp_path):
     os.utime(path, (1e9, 1e9))
     after = invoices.read_facts(spark, ingest.stored_facts(spark, str(tmp_path))).count()
     assert 0 < after < before
+
+
+def test_a_failed_run_leaves_the_published_reports(spark, tmp_path, monkeypatch):
+    facts, root = str(tmp_path / "facts"), str(tmp_path / "out")
+    ingest.ingest(spark, _edge(spark), facts)
+    publish.publish_in_one_step(spark, facts, root)
+    before = {name: df.collect() for name, df in publish.published_reports(spark, root).items()}
+    ingest.ingest(spark, _edge(spark).where("Country = 'Southland'"), facts)
+    with monkeypatch.context() as failing, pytest.raises(OSError):
+        failing.setattr(publish, "export_csv", lambda *_: (_ for _ in ()).throw(OSError("made up")))
+        publish.publish_in_one_step(spark, facts, root)
+    assert {name: df.collect() for name, df in publish.published_reports(spark, root).items()} == before
+    publish.publish_in_one_step(spark, facts, root)
+    assert publish.published_reports(spark, root)["country_sales"].count() == 1 < len(before["country_sales"])

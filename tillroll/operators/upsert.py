@@ -60,15 +60,16 @@ def compact(spark: SparkSession, table_path: str, new_path: str) -> None:
     files.write.mode("overwrite").parquet(f"{ledger_path(new_path)}/{MERGE}=0")
 
 
-def merge_in_order(spark: SparkSession, feed: DataFrame, batches: int, table_path: str) -> None:
-    """Merge the whole feed in ``batches`` consecutive spans of arrival time, one merge for each.
-
-    The span bounds come from one small aggregate.
-    """
+def arrival_spans(feed: DataFrame, spans: int) -> list[DataFrame]:
+    """The feed in consecutive spans of arrival time. Their bounds come from one small aggregate."""
     micros = F.unix_micros("arrived_at")
     bounds = feed.agg(F.min(micros).alias("lo"), F.max(micros).alias("hi")).first()
     lo, hi = bounds["lo"] or 0, bounds["hi"] or 0
-    cuts = [lo + (hi - lo + 1) * i // batches for i in range(batches + 1)]
-    for i in range(batches):
-        in_span = (micros >= F.lit(cuts[i])) & (micros < F.lit(cuts[i + 1]))
-        merge_deliveries(spark, table_path, feed.where(in_span), merge=i)
+    cuts = [lo + (hi - lo + 1) * i // spans for i in range(spans + 1)]
+    return [feed.where((micros >= F.lit(start)) & (micros < F.lit(end))) for start, end in zip(cuts, cuts[1:])]
+
+
+def merge_in_order(spark: SparkSession, feed: DataFrame, batches: int, table_path: str) -> None:
+    """Merge the whole feed in ``batches`` consecutive spans of arrival time, one merge for each."""
+    for i, arrived in enumerate(arrival_spans(feed, batches)):
+        merge_deliveries(spark, table_path, arrived, merge=i)

@@ -15,6 +15,7 @@ from tillroll.operators import charts, reports
 from tillroll.plans.ingest import stored_facts
 from tillroll.sources import invoices
 from tillroll.sources.reports import export_csv, read_report_csv, write_report
+from tillroll.sources.versions import latest_version, new_version, publish_version
 from tillroll.sources.workspace import join_path, output_dir
 
 REPORTS = [
@@ -107,24 +108,42 @@ def publish(spark: SparkSession, fact_path: str, out_dir: str) -> dict[str, str]
     return paths
 
 
+def publish_in_one_step(spark: SparkSession, fact_path: str, root: str) -> dict[str, str]:
+    """Publish every report as a new version under ``root``; returns their Parquet paths.
+
+    Readers who ask for :func:`published_reports` see the version before until all reports are stored.
+    """
+    folder = new_version(spark, root)
+    paths = publish(spark, fact_path, folder)
+    publish_version(spark, root, folder)
+    return paths
+
+
+def published_reports(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The seven reports of the latest version under ``root``, all of one run."""
+    folder = latest_version(spark, root)
+    return {name: spark.read.parquet(join_path(folder, "parquet", name)) for name in REPORTS}
+
+
 def publish_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the seven reports of a data folder and count each published report's rows.
 
-    They go to ``out_dir`` or the folder's own place, and replace what an earlier run left there.
+    They go to ``out_dir`` or the folder's own place, as its latest version.
     """
-    paths = publish(spark, stored_facts(spark, data_dir), out_dir or output_dir(spark, data_dir, "reports"))
+    paths = publish_in_one_step(spark, stored_facts(spark, data_dir), out_dir or output_dir(spark, data_dir, "reports"))
     return _count_rows(spark, paths, "report")
 
 
 def publish_facts(spark: SparkSession, fact_path: str, out_dir: str) -> DataFrame:
-    """Publish the seven reports of a stored fact table into ``out_dir``.
+    """Publish the seven reports of a stored fact table into ``out_dir``, as its latest version.
 
     Returns each report's row count and the sum of its last column, taken from the CSV exports.
     """
-    paths = publish(spark, fact_path, out_dir)
+    paths = publish_in_one_step(spark, fact_path, out_dir)
+    exports = join_path(latest_version(spark, out_dir), "csv")
     totals = []
     for name, path in paths.items():
-        exported = read_report_csv(spark, join_path(out_dir, "csv", name), spark.read.parquet(path).schema)
+        exported = read_report_csv(spark, join_path(exports, name), spark.read.parquet(path).schema)
         totals.append(
             exported.agg(
                 F.count(F.lit(1)).alias("row_count"), F.sum(exported.columns[-1]).cast("double").alias("value_sum")
