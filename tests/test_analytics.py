@@ -24,6 +24,7 @@ CASES = [
     (calendar.net_monthly_revenue, calendar.NET_MONTHLY_REVENUE_SQL),
     (calendar.cancellation_rates, calendar.CANCELLATION_RATES_SQL),
     (calendar.returns_by_product, calendar.RETURNS_BY_PRODUCT_SQL),
+    (calendar.revenue_change_drivers, calendar.REVENUE_CHANGE_DRIVERS_SQL),
     (catalog.orphan_customers, catalog.ORPHAN_CUSTOMERS_SQL),
     (catalog.segment_monthly_sales, catalog.SEGMENT_MONTHLY_SALES_SQL),
     (catalog.category_monthly_sales, catalog.CATEGORY_MONTHLY_SALES_SQL),

@@ -58,3 +58,23 @@ def test_delivery_split_over_two_batches(spark, job):
     assert {r.WindowStart.day for r in stream.closed_days().collect()} == {1, 2}
     assert [r.Revenue for r in stream.daily_country_revenue().collect()] == [1.0, 12.0, 2.0, 3.0]
     assert [r.Revenue for r in stream.late_lines().collect()] == [9.0]
+
+
+def test_lapse_alerts_come_once_and_only_when_settled(spark, job):
+    def sale(month, day, who, value):
+        return f"9,A1,RED MUG,1,{month}/{day}/2023 9:00,{value},{who},Albarre"
+
+    stream = job("lapse")
+    assert stream.lapse_alerts().count() == 0
+    stream(_lines(spark, [(1, 2, sale(1, 1, "a", 5.0)), (1, 3, sale(1, 3, "b", 1.0))]), 0)
+    stream(_lines(spark, [(2, 2, sale(4, 12, "b", 2.0))]), 1)
+    # What has arrived says that a and b lapsed, but lines of the same delivery could still come.
+    assert stream.settled_alerts().count() == 0 and {r.CustomerID for r in stream.lapse_alerts().collect()} == {"a", "b"}
+    for _ in range(2):  # the second is a replay
+        stream(_lines(spark, [(3, 2, sale(7, 30, "a", 7.0))]), 2)
+        got = sorted((r.CustomerID, r.LastPurchase.month, r.RevenueToDate) for r in stream.lapse_alerts().collect())
+        assert got == [("a", 1, 5.0), ("b", 1, 1.0), ("b", 4, 3.0)]
+        assert {r.LastPurchase.month for r in stream.settled_alerts().collect()} == {1}
+    stream(_lines(spark, [(4, 2, sale(12, 30, "c", 1.0)), (5, 2, sale(12, 31, "c", None))]), 3)
+    got = sorted((r.CustomerID, r.LastPurchase.month, r.RevenueToDate) for r in stream.settled_alerts().collect())
+    assert got == [("a", 1, 5.0), ("a", 7, 12.0), ("b", 1, 1.0), ("b", 4, 3.0)]

@@ -108,3 +108,40 @@ def product_monthly_sales(facts: DataFrame) -> DataFrame:
         .agg(money_sum("Revenue").alias("TotalRevenue"), F.sum("Quantity").cast("long").alias("Units"))
         .orderBy(F.asc_nulls_last("Description"), F.asc_nulls_first("Year"), F.asc_nulls_first("Month"))
     )
+
+
+def revenue_change_drivers(facts: DataFrame) -> DataFrame:
+    """What changed each month's revenue against the latest earlier month with lines.
+
+    Products (exact stock codes, null being one) sold in only one of the two months are new or dropped.
+    For the others, the change splits into units at the earlier price and price at the later units. The
+    four parts add up to the change. Only lines with a price and a date count.
+    """
+    sold = facts.where(F.col("InvoiceDate").isNotNull() & F.col("UnitPrice").isNotNull())
+    products = sold.groupBy(F.trunc("InvoiceDate", "month").alias("month"), "StockCode").agg(
+        money_sum("Revenue").alias("revenue"), F.sum("Quantity").alias("units")
+    )
+    months = products.select("month").distinct()
+    order = Window.orderBy("month")
+    months = months.select("month", F.lag("month").over(order).alias("before"), F.lead("month").over(order).alias("after"))
+    # Each product's month counts twice: as the later one of a comparison and as the earlier one of the next.
+    sides = F.array(*[F.struct(F.col(of).alias("of"), F.lit(later).alias("later")) for of, later in (("month", True), ("after", False))])
+    placed = products.join(months, "month").where("before IS NOT NULL OR after IS NOT NULL")
+    placed = placed.select("StockCode", "revenue", "units", "before", F.inline(sides)).where("of IS NOT NULL AND (before IS NOT NULL OR NOT later)")
+    side = lambda value, later: F.max(F.when(F.col("later") == later, F.col(value)))
+    pairs = placed.groupBy("of", "StockCode").agg(
+        side("revenue", True).alias("r1"), side("units", True).alias("u1"), side("revenue", False).alias("r0"), side("units", False).alias("u0")
+    )
+    r1, u1, r0, u0 = (F.col(c) for c in ("r1", "u1", "r0", "u0"))
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0.0))
+    return (
+        pairs.groupBy(F.year("of").alias("Year"), F.month("of").alias("Month"))
+        .agg(
+            (total(r1) - total(r0)).alias("RevenueChange"),
+            total(F.when(u0.isNull(), r1)).alias("NewProducts"),
+            (-total(F.when(u1.isNull(), r0))).alias("DroppedProducts"),
+            total((u1 - u0) * (r0 / u0)).alias("UnitsEffect"),
+            total((r1 / u1 - r0 / u0) * u1).alias("PriceEffect"),
+        )
+        .orderBy("Year", "Month")
+    )

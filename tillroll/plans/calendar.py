@@ -1,10 +1,15 @@
 """Calendar breakdown jobs and cancellation views over the lines of a data folder."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import calendar, cancellations, matching
+from tillroll.operators import calendar, cancellations, matching, unusual
 from tillroll.plans import sales, tables
 from tillroll.plans.sql import CLEAN_LINES_CTE, RAW_LINES_CTE, YEAR_MONTH, money
+from tillroll.sources.workspace import checkpoint_root
+
+log = logging.getLogger(__name__)
 
 
 def country_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,3 +162,35 @@ m AS (SELECT id, max({{'t': s.InvoiceTime, 'i': s.InvoiceNo}}) AS sale FROM c JO
 SELECT InvoiceNo, CustomerID, StockCode, Quantity, UnitPrice, InvoiceTime AS CancelTime, sale.i AS SaleInvoiceNo,
        sale.t AS SaleTime, CAST(date_diff('day', CAST(sale.t AS DATE), CAST(InvoiceTime AS DATE)) AS INT) AS DaysToCancel
 FROM c LEFT JOIN m USING (id)"""
+
+
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's revenue change comes from new and dropped products, units and prices."""
+    return calendar.revenue_change_drivers(tables.facts(spark, data_dir))
+
+
+REVENUE_CHANGE_DRIVERS_SQL = f"""WITH {CLEAN_LINES_CTE},
+p AS (SELECT date_trunc('month', InvoiceTime) AS m, coalesce('=' || StockCode, '') AS code, {money("Revenue")} AS r, sum(Quantity) AS u
+      FROM clean WHERE InvoiceTime IS NOT NULL AND UnitPrice IS NOT NULL GROUP BY ALL),
+m AS (SELECT m, lag(m) OVER (ORDER BY m) AS before FROM (SELECT DISTINCT m FROM p)),
+later AS (SELECT m.m, code, r, u FROM p JOIN m ON m.m = p.m WHERE before IS NOT NULL),
+earlier AS (SELECT m.m, code, r, u FROM p JOIN m ON m.before = p.m)
+SELECT CAST(year(m) AS INT) AS Year, CAST(month(m) AS INT) AS Month,
+       coalesce(sum(l.r), 0) - coalesce(sum(e.r), 0) AS RevenueChange,
+       coalesce(sum(l.r) FILTER (e.u IS NULL), 0) AS NewProducts,
+       -coalesce(sum(e.r) FILTER (l.u IS NULL), 0) AS DroppedProducts,
+       coalesce(sum((l.u - e.u) * (e.r / e.u)), 0) AS UnitsEffect,
+       coalesce(sum((l.r / l.u - e.r / e.u) * l.u), 0) AS PriceEffect
+FROM later l FULL JOIN earlier e USING (m, code) GROUP BY m ORDER BY m"""
+
+
+def unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's daily revenue with what was expected, and the days that are far from it.
+
+    Logs how many of some planted unusual days the same rule finds.
+    """
+    checkpoint_root(spark)
+    daily = unusual.daily_revenue(tables.facts(spark, data_dir)).checkpoint()
+    found = unusual.planted_days_found(daily).first()
+    log.info("unusual days: %s planted, share found %s, share of other days marked %s", *found)
+    return unusual.unusual_days(daily)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import catalog
+from tillroll.operators import catalog, names
 from tillroll.plans import tables
 from tillroll.plans.sql import CLEAN_LINES_CTE, YEAR_MONTH, money
 
@@ -134,3 +134,21 @@ l AS (SELECT *, lag(ModalPrice) OVER (PARTITION BY StockCode ORDER BY Year, Mont
 SELECT StockCode, Year, Month, PrevModalPrice, ModalPrice,
        (ModalPrice - PrevModalPrice) / nullif(PrevModalPrice, 0) * 100 AS ChangePct
 FROM l WHERE PrevModalPrice IS NOT NULL AND ModalPrice <> PrevModalPrice"""
+
+
+def similar_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names between which the product report probably splits one product's revenue."""
+    return names.similar_names(tables.clean_raw(spark, data_dir))
+
+
+SIMILAR_PRODUCT_NAMES_SQL = f"""WITH {CLEAN_LINES_CTE},
+n AS (SELECT trim(regexp_replace(upper(Description), ' +', ' ', 'g'), ' ') AS name, {money("Revenue")} AS revenue
+      FROM clean WHERE Description IS NOT NULL GROUP BY 1 HAVING name <> ''),
+f AS (SELECT DISTINCT name, CASE WHEN length(name) < 3 THEN name ELSE substring(name, CAST(i AS INT), 3) END AS fragment
+      FROM n, unnest(generate_series(1, greatest(length(name) - 2, 1))) AS t(i)),
+k AS (SELECT name, count(*) AS k FROM f GROUP BY 1),
+s AS (SELECT a.name AS NameA, b.name AS NameB, count(*) AS shared FROM f a JOIN f b
+      ON a.fragment = b.fragment AND a.name < b.name GROUP BY 1, 2)
+SELECT NameA, NameB, shared / (ka.k + kb.k - shared) AS Similarity, na.revenue AS RevenueA, nb.revenue AS RevenueB
+FROM s JOIN k ka ON ka.name = NameA JOIN k kb ON kb.name = NameB JOIN n na ON na.name = NameA JOIN n nb ON nb.name = NameB
+WHERE shared / (ka.k + kb.k - shared) >= 0.8"""

@@ -51,6 +51,10 @@ SEEN_SCHEMA = StructType(
 )
 MONTHS = "Year int, Month int, rev double, n long"
 DAYS = "WindowStart timestamp, Country string, rev double, n long"
+PURCHASES = "CustomerID string, At timestamp, rev double, settled boolean"
+ALERTS = "CustomerID string, LastPurchase timestamp, LapsedAt timestamp, RevenueToDate double"
+#: Hours without a purchase after which a customer has lapsed.
+LAPSE_HOURS = 90 * 24
 ARRIVALS = "batch long, last_arrival timestamp, max_at_last timestamp, max_before_last timestamp"
 
 
@@ -174,6 +178,27 @@ def mark_late(kept: DataFrame, state: ArrivalState, lateness: datetime.timedelta
     return marked, new
 
 
+def lapses(times: DataFrame, horizon: datetime.datetime | None) -> DataFrame:
+    """Purchase times (CustomerID, At, rev, settled) with the end of the lapse time after each, whether
+    that is ``due`` (before the horizon, so no more lines can come), whether the customer ``lapsed``,
+    and the revenue up to then. A customer's open times are few: they span the lapse time and a week."""
+    ordered = Window.partitionBy("CustomerID").orderBy("At")
+    until = F.col("At") + F.expr(f"INTERVAL {LAPSE_HOURS} HOURS")
+    following = F.lead("At").over(ordered)
+    return times.select(
+        "*",
+        until.alias("until"),
+        (F.lit(False) if horizon is None else until < F.lit(horizon)).alias("due"),
+        (following.isNull() | (following > until)).alias("lapsed"),
+        money_sum("rev", over=ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("to_date"),
+    )
+
+
+def alerts(times: DataFrame) -> DataFrame:
+    """Alerts of the times that are due and were not settled before."""
+    return times.where("due AND lapsed AND NOT settled").select("CustomerID", F.col("At").alias("LastPurchase"), F.col("until").alias("LapsedAt"), F.col("to_date").alias("RevenueToDate"))
+
+
 class FeedJob:
     """One streaming job's ``foreachBatch`` handler and its folders under ``base``."""
 
@@ -203,6 +228,8 @@ class FeedJob:
         on_time = marked.where(~F.col("late"))
         if self.kind == "monthly":
             self._monthly(on_time, batch_id)
+        elif self.kind == "lapse":
+            self._lapses(on_time, batch_id, new_state)
         else:
             self._daily(on_time, batch_id, new_state)
         arrivals = (batch_id, new_state.last_arrival, new_state.max_at_last, new_state.max_before_last)
@@ -259,6 +286,25 @@ class FeedJob:
         write_batch(days.where("closed").drop("closed"), self.path("emitted_days"), batch_id)
         self._keep("open_days", days.where(~F.col("closed")).drop("closed"), batch_id)
 
+    def _lapses(self, on_time: DataFrame, batch_id: int, state: ArrivalState) -> None:
+        """Alerts for purchases that no later line can follow within the lapse time any more.
+
+        The state holds one row per customer and time of purchase. Settled times are folded into one
+        row per customer, which keeps the revenue so far, so the state does not grow with the history.
+        """
+        part = on_time.select("CustomerID", F.col("InvoiceDate").alias("At"), F.col("Revenue").alias("rev"), F.lit(False).alias("settled"))
+        part = part.unionByName(self._previous("purchases", PURCHASES, batch_id))
+        times = part.groupBy("CustomerID", "At").agg(money_sum("rev").alias("rev"), F.bool_or("settled").alias("settled"))
+        times = lapses(times, self._horizon(state.max_before_last)).checkpoint()
+        write_batch(alerts(times), self.path("alerts"), batch_id)
+        done = F.col("settled") | F.col("due")
+        folded = times.where(done).groupBy("CustomerID").agg(F.max("At").alias("At"), money_sum("rev").alias("rev"), F.lit(True).alias("settled"))
+        self._keep("purchases", folded.unionByName(times.where(~done).select(*folded.columns)), batch_id)
+
+    def _horizon(self, greatest: datetime.datetime | None) -> datetime.datetime | None:
+        """The event time before which no line counts any more, given the greatest so far."""
+        return None if greatest is None else greatest - self.lateness
+
     # Results, read back from the job's tables.
 
     def deduplicated(self) -> DataFrame:
@@ -287,6 +333,18 @@ class FeedJob:
             .orderBy("WindowStart", F.asc_nulls_last("Country"))
         )
 
+    def lapse_alerts(self) -> DataFrame:
+        """Every alert so far, with those that lines of the latest delivery could still take back."""
+        slots = [read_table(self.spark, self._slot("arrivals", i), ARRIVALS).first() for i in (0, 1)]
+        last = max((r for r in slots if r is not None), key=lambda r: r[BATCH], default=None)
+        greatest = None if last is None else _max(last["max_at_last"], last["max_before_last"])
+        pending = alerts(lapses(self._latest("purchases", PURCHASES), self._horizon(greatest)))
+        return self.settled_alerts().unionByName(pending)
+
+    def settled_alerts(self) -> DataFrame:
+        """Alerts that no later line can take back."""
+        return read_table(self.spark, self.path("alerts"), ALERTS)
+
     def late_lines(self) -> DataFrame:
         return read_table(self.spark, self.path("late"), UPSERT_SCHEMA)
 
