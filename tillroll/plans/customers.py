@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import customers
+from tillroll.operators import customers, sequences
 from tillroll.plans import tables
 from tillroll.plans.sql import CLEAN_LINES_CTE, money
 
@@ -164,3 +164,8 @@ f AS (SELECT CustomerID, SnapshotDate, CAST(SnapshotDate - max(Day) AS INT) AS R
       FROM d JOIN s ON Day < SnapshotDate GROUP BY CustomerID, SnapshotDate)
 SELECT f.*, CAST(EXISTS (SELECT 1 FROM d WHERE d.CustomerID = f.CustomerID AND d.Day >= f.SnapshotDate
                          AND d.Day < f.SnapshotDate + 90) AS INT) AS BoughtAgain FROM f"""
+
+
+def purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that at least a twentieth of all customers buy one after another on later days."""
+    return sequences.purchase_sequences(tables.facts(spark, data_dir))
