@@ -56,14 +56,18 @@ def date_key(day: Column) -> Column:
     return F.coalesce((F.year(day) * 10000 + F.month(day) * 100 + F.day(day)).cast("int"), F.lit(UNKNOWN))
 
 
-def resolve(lines: DataFrame, text: str, members: DataFrame, name: str, key: str, repaired: Column) -> DataFrame:
-    """Lines with the ``key`` of the member whose ``name`` equals ``text``, else its repaired form, else
-    the unknown member's. Only distinct texts are looked up."""
-    known = members.where(F.col(name).isNotNull())
+def matches(lines: DataFrame, text: str, members: DataFrame, name: str, key: str, repaired: Column) -> DataFrame:
+    """For each distinct ``text`` of the lines, the ``key`` of the member whose ``name`` equals it, else
+    of the one that equals its repaired form, else null."""
     texts = lines.where(F.col(text).isNotNull()).select(text, repaired.alias("_repaired")).distinct()
-    exact = known.select(F.col(name).alias(text), F.col(key).alias("_exact"))
-    close = known.select(F.col(name).alias("_repaired"), F.col(key).alias("_close"))
-    found = texts.join(exact, text, "left").join(close, "_repaired", "left").select(text, F.coalesce("_exact", "_close").alias(key))
+    exact = members.select(F.col(name).alias(text), F.col(key).alias("_exact"))
+    close = members.select(F.col(name).alias("_repaired"), F.col(key).alias("_close"))
+    return texts.join(exact, text, "left").join(close, "_repaired", "left").select(text, F.coalesce("_exact", "_close").alias(key))
+
+
+def resolve(lines: DataFrame, text: str, members: DataFrame, name: str, key: str, repaired: Column) -> DataFrame:
+    """Lines with the key of the member that :func:`matches` finds, else the unknown member's."""
+    found = matches(lines, text, members.where(F.col(name).isNotNull()), name, key, repaired)
     return lines.join(found, text, "left").withColumn(key, F.coalesce(key, F.lit(UNKNOWN)))
 
 

@@ -85,3 +85,8 @@ def read_note(spark: SparkSession, path: str) -> str | None:
     text = note.readUTF()
     note.close()
     return text
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = hadoop_path(spark, path)
+    return fs.exists(p)
