@@ -55,3 +55,28 @@ def test_copies_with_an_edit_every_five_words(spark):
     for docs, expected in [(alone, {1: 11 / 15}), ([*alone, (3, " ".join(item))], {1: 11 / 15, 3: 1.0})]:
         got = find_items(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
         assert {r.doc_id: r.score for r in got} == expected
+
+
+def test_against_aligning_everything(spark):
+    """Made-up items and copies with edits after every two or three words, or anywhere."""
+    rng = random.Random(6)
+    words = [f"w{k}" for k in range(60)] + ["of", "the"] * 15
+    items = [[rng.choice(words) for _ in range(rng.choice([3, 4, 8, 20, 40]))] for _ in range(40)] + [["a", "b"] * 9, ["one"], ["two", "words"]]
+    docs = []
+    for k in range(300):
+        copy, every, edited = rng.choice(items), rng.choice([2, 3, 4, 7]), []
+        for n, w in enumerate(copy):
+            edit = rng.choice(["keep", "add", "drop", "change"]) if n % every == every - 1 else "keep"
+            edited += {"keep": [w], "add": [w, "new"], "drop": [], "change": ["other"]}[edit]
+        around = [rng.choice(words) for _ in range(30)]
+        docs.append(around[: rng.randrange(30)] + edited + around[rng.randrange(30) :])
+    expected = {}
+    for d, doc in enumerate(docs):
+        for i, item in enumerate(items):
+            if len(item) > 2 and (score := plain_align(item, doc)) >= len(item) / 2:
+                expected[d, i] = score / len(item)
+    table = lambda rows, id: spark.createDataFrame([(k, " ".join(r)) for k, r in enumerate(rows)], f"{id} long, text string")
+    got = find_items(table(docs, "doc_id"), table(items, "item_id")).collect()
+    assert {(r.doc_id, r.item_id): r.score for r in got} == expected
+    long = [k for k, item in enumerate(items) if len(item) == 40]
+    assert sum(i in long and score < 0.6 for (_, i), score in expected.items()) > 5
