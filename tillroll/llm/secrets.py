@@ -11,6 +11,7 @@ import base64
 import binascii
 import json
 import re
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column
@@ -37,6 +38,8 @@ PADDING = re.compile(rf"{PAD}{{0,2}}")
 DOTTED = re.compile(r"(?<![A-Za-z0-9_-])(ey[A-Za-z0-9_-]{10,})\.([A-Za-z0-9_-]{2,})\.([A-Za-z0-9_-]*)")
 
 SEQUENCE, INTEGER, OCTETS = 0x30, 0x02, 0x04
+#: Object identifiers of password-based encryption: PKCS#5 and PKCS#12.
+ENCRYPTIONS = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 
 
 def _plain(text: str) -> str:
@@ -77,7 +80,7 @@ def _items(data: bytes) -> list[tuple[int, bytes]] | None:
 
 
 def is_private_key(data: bytes) -> bool:
-    """Whether bytes are a private key: PKCS#1, PKCS#8, SEC 1 or OpenSSH."""
+    """Whether bytes are a private key: PKCS#1, PKCS#8 (encrypted or not), SEC 1 or OpenSSH."""
     if data.startswith(b"openssh-key-v1\0"):
         at, fields = 15, 0
         while at + 4 <= len(data) and fields < 3:  # cipher, key derivation and its options
@@ -86,6 +89,9 @@ def is_private_key(data: bytes) -> bool:
         return fields == 3 and at + 4 <= len(data)
     outer = _items(data) if data[:1] == b"\x30" else None
     inner = _items(outer[0][1]) if outer and len(outer) == 1 else None
+    if inner and [tag for tag, _ in inner] == [SEQUENCE, OCTETS]:
+        algorithm = _items(inner[0][1])
+        return bool(algorithm) and algorithm[0][0] == 0x06 and algorithm[0][1].startswith(ENCRYPTIONS)
     if not inner or inner[0][0] != INTEGER or len(inner[0][1]) != 1:
         return False
     tags = [tag for tag, _ in inner]
@@ -97,9 +103,25 @@ def is_private_key(data: bytes) -> bool:
     return tags[1:2] == [OCTETS] and len(inner[1][1]) >= 16
 
 
-def _claimed_size(data: bytes) -> int:
+class _Body:
+    """The bytes of a base64 string from a place on, of which only what is asked for is decoded."""
+
+    def __init__(self, text: str, start: int):
+        self.text, self.start = text, start
+
+    def __len__(self) -> int:
+        return (len(self.text) - self.start) * 3 // 4
+
+    def __getitem__(self, part: slice) -> bytes:
+        first, last = part.start or 0, min(part.stop, len(self))
+        at = first // 3 * 4
+        data = _decoded(self.text[self.start + at : self.start + -(-last // 3) * 4])
+        return data[first - first // 3 * 3 : last - first // 3 * 3]
+
+
+def _claimed_size(data: _Body) -> int:
     """The size in bytes that the first fields of a private key state; 0 if ``data`` starts none."""
-    if data.startswith(b"openssh-key-v1\0"):
+    if data[:15] == b"openssh-key-v1\0":
         at, fields = 15, 3  # cipher, key derivation and its options; then the public keys and the private part
         for counted in (False, True):
             while fields:
@@ -109,29 +131,45 @@ def _claimed_size(data: bytes) -> int:
             if not counted:
                 at, fields = at + 4, int.from_bytes(data[at : at + 4]) + 1
         return at
-    width = max(0, data[1] - 0x80) if data[:1] == b"\x30" and len(data) > 8 else 9
-    if width > 4 or data[2 + width : 4 + width] != bytes([INTEGER, 1]):
+    head = data[:8]
+    width = max(0, head[1] - 0x80) if head[:1] == b"\x30" and len(head) == 8 else 9
+    if width > 4 or head[2 + width : 4 + width] != bytes([INTEGER, 1]) and head[2 + width] != SEQUENCE:
         return 0
-    return 2 + width + (int.from_bytes(data[2 : 2 + width]) if width else data[1])
+    return 2 + width + (int.from_bytes(head[2 : 2 + width]) if width else head[1])
+
 
+class _Lines:
+    """Lines of base64 that follow each other, read once however many keys may start in them."""
 
-def _key_end(text: str, line: re.Match) -> int:
-    """Where the base64 private key ends whose first line is ``line``; 0 if there is none."""
-    body, at = _plain(line[0]), line.end()
-    ends, size = {len(body): at}, _claimed_size(_decoded(body[:40]))
-    ssh = body.startswith("b3Bl")  # only the whole key tells its size
-    if size or ssh:
-        parts, length = [body], len(body)
-        while (ssh or length * 3 < size * 4) and (m := NEXT_LINE.match(text, at)):
+    def __init__(self, text: str, line: re.Match):
+        parts, at = [_plain(line[0])], line.end()
+        self.offsets = {line.start(): 0}
+        self.ends = {len(parts[0]): at}  # where the text is after so many characters of the body
+        length = len(parts[0])
+        while m := NEXT_LINE.match(text, at):
+            self.offsets[m.start(1)] = length
             parts.append(_plain(m[1]))
             length, at = length + len(parts[-1]), m.end()
-            ends[length] = at
-        body = "".join(parts)
-        size = _claimed_size(_decoded(body[: len(body) // 4 * 4])) if ssh else size
-        length = -(-size * 4 // 3)
-        if length in ends and is_private_key(_decoded(body[:length])):
-            return PADDING.match(text, ends[length]).end()
-    return PADDING.match(text, line.end()).end() if is_private_key(_decoded(line[0])) else 0
+            self.ends[length] = at
+        self.body = "".join(parts)
+
+    def key_end(self, start: int) -> int:
+        """Where the private key ends whose first line starts at ``start``; 0 if there is none."""
+        offset = self.offsets[start]
+        length = -(-_claimed_size(_Body(self.body, offset)) * 4 // 3)
+        end = self.ends.get(offset + length, 0) if length else 0
+        return end if end and is_private_key(_decoded(self.body[offset : offset + length])) else 0
+
+
+def _keys(text: str) -> Iterator[tuple[str, int, int]]:
+    """Private keys in bare base64, on one line or wrapped over several."""
+    lines = None
+    for line in ENCODED.finditer(text):
+        if lines is None or line.start() not in lines.offsets:
+            lines = _Lines(text, line)
+        end = lines.key_end(line.start()) or (line.end() if is_private_key(_decoded(line[0])) else 0)
+        if end:
+            yield "key", line.start(), PADDING.match(text, end).end()
 
 
 def is_token_header(text: str) -> bool:
@@ -154,7 +192,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
             found.append(("key", *m.span()))
     if "-----BEGIN" in text:
         found += [("pem", *m.span()) for m in PEM.finditer(text) if is_private_key(_decoded(m[2]))]
-    found += [("key", m.start(), end) for m in ENCODED.finditer(text) if (end := _key_end(text, m))]
+    found += _keys(text)
     found += [("jwt", *m.span()) for m in DOTTED.finditer(text) if is_token_header(m[1])]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
