@@ -57,3 +57,39 @@ def test_long_and_deep_pages():
     assert wrappers.main_text(long, None).count("\n") == 99_999
     assert wrappers.main_text("<div>" * 5000 + "deep", None) == "deep"
     assert wrappers.main_text("<a title='" + "x" * 100_000, None) == wrappers.main_text("<a title='" + "x" * 100_000, None)
+
+
+def test_pages_inside_a_form():
+    """As some site builders write them; a search form stays out."""
+    search = "<form action=/find><label>Search the site</label></form>"
+    html = f"<body>{search}<form id='aspnetForm'><div class=nav>Menu</div><div id=content><h1>Title</h1><p>The text of the page</div></form></body>"
+    assert wrappers.main_text(html, None) == "Title\nThe text of the page"
+
+
+def test_depth_changes_nothing():
+    inner = "<nav><div>Menu</div><p>entry</nav><p>Some text<div class=ad><b>Buy</b></div><p>More"
+    for depth in (0, 10, 148, 149, 150, 400):
+        assert wrappers.main_text("<div>" * depth + inner + "</div>" * depth + "<footer>End</footer>", None) == "Some text\nMore", depth
+
+
+LAYOUTS = {
+    "plain": "<nav>Menu {n}</nav><article><h1>{t}</h1>{p}<p>Read this story in our app</p></article><footer>{n}</footer>",
+    "boxes": "<div class=top><ul><li>Home<li>{n}</ul></div><div class=wrap><div class=post><h1>{t}</h1>{p}</div><div class=sidebar>{n} more</div></div>",
+    "form": "<form id=aspnet><div class=menu>{n}</div><div id=main-content><h1>{t}</h1>{p}</div></form><div class=cookies>We use cookies</div>",
+    "table": "<table><tr><td class=navigation>Home {n}<td class=text><h1>{t}</h1>{p}<p>Never miss a story: subscribe</table>",
+    "comments": "<main><h1>{t}</h1>{p}</main><section class=comments><p>{n} said: {t} is the best of all that I read today and yesterday</section>",
+}
+
+
+def test_accuracy_on_several_layouts(spark):
+    """Made-up pages: every host has one layout, and all its pages but for their texts are alike."""
+    rows, expected = [], {}
+    for h, layout in enumerate(LAYOUTS.values()):
+        for n in range(12):
+            lines = [f"Title {n} of {h}", *[f"Paragraph {k} of page {n} says {'word ' * (n + k + 3)}end" for k in range(2 + n % 3)]]
+            expected[100 * h + n] = "\n".join(lines)
+            html = layout.format(n=n, t=lines[0], p="".join(f"<p>{x}</p>" for x in lines[1:]))
+            rows.append((100 * h + n, f"http://host{h}.example/{n}", f"<html><body>{html}</body></html>"))
+    got = {r.page_id: r.text for r in wrappers.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    wrong = {k: got[k] for k in expected if got[k] != expected[k]}
+    assert not wrong, wrong

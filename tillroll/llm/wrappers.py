@@ -32,12 +32,14 @@ TOKEN = re.compile(
 )
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
-#: Elements nested deeper than this are taken as empty, and their content as their parent's.
+#: The content of elements nested deeper than this counts as that of the element at this depth.
 DEEPEST = 150
+#: A line that stands on all of at least so many sampled pages of a host is no part of an article.
+FIXED_FROM = 4
 #: Elements that never have content.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that hold other blocks; an article is one of them.
-CONTAINERS = set("article body center div html main section table tbody td tr".split())
+CONTAINERS = set("article body center div form html main section table tbody td tr".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 #: Elements that start and end a line of text.
 BLOCKS = CONTAINERS | set(
@@ -86,8 +88,11 @@ def parse(html: str) -> Node:
     #: The left-out elements around each article or main element.
     around: list[tuple[Node, list[Node]]] = []
 
+    #: Open elements beyond the depth of the stack, and whether each is left out.
+    deep: list[tuple[str, bool]] = []
+
     def add_text(end: int) -> None:
-        if end > at:
+        if end > at and not any(skip for _, skip in deep[-1:]):
             text = html[at:end]
             stack[-1].items.append(Node("#", text=text, length=len(text.strip())))
 
@@ -98,14 +103,19 @@ def parse(html: str) -> Node:
             continue
         tag = m[3].lower()
         if m[2]:
+            closed = next((k for k in range(len(deep) - 1, -1, -1) if deep[k][0] == tag), None)
+            if closed is not None:
+                del deep[closed:]
+                continue
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth].tag == tag:
                     del stack[depth:]
+                    deep.clear()
                     break
                 if stack[depth].tag in CONTAINERS and tag not in CONTAINERS:
                     break
             continue
-        if tag in BLOCKS:
+        if tag in BLOCKS and not deep:
             ended = ENDS.get(tag, {"p"})
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth].tag in ended:
@@ -119,11 +129,16 @@ def parse(html: str) -> Node:
         skip = tag in FURNITURE or bool(names & CUES and tag not in ("html", "body", "article", "main")) or tag == "header" and not inside
         name = re.sub(r"\d+", "", next(iter(named.get("class", named.get("id", "")).split()), ""))
         node = Node(f"{tag}.{name}" if name else tag, tag, skip)
-        stack[-1].items.append(node)
-        if tag in ("article", "main"):
+        hidden = any(out for _, out in deep[-1:])
+        if not hidden:
+            stack[-1].items.append(node)
+        if tag in ("article", "main") and not hidden:
             around.append((node, [n for n in stack if n.skip]))
-        if tag not in VOID and not m[4].endswith("/") and len(stack) < DEEPEST:
-            stack.append(node)
+        if tag not in VOID and not m[4].endswith("/"):
+            if len(stack) < DEEPEST:
+                stack.append(node)
+            elif tag not in ENDS:  # these may have no end tag
+                deep.append((tag, skip or hidden))
     add_text(len(html))
     if all(outer for _, outer in around):  # otherwise these are comments or teasers beside the article
         rest = _shown(root) if around else 0
@@ -131,9 +146,26 @@ def parse(html: str) -> Node:
             if all(n.tag not in FURNITURE or n.tag == "form" for n in outer) and (node.tag == "main" or _shown(node) > rest):
                 for n in outer:
                     n.skip = False
+    if not around:
+        _open_forms(root)
     return root
 
 
+def _open_forms(root: Node) -> None:
+    """Take a form as a container if it has more text than the rest of the page, as on pages that
+    are one form as a whole."""
+    forms, nodes = [], [root]
+    while nodes:
+        node = nodes.pop()
+        forms += [i for i in node.items if i.tag == "form" and i.skip]
+        nodes += [i for i in node.items if not i.skip]
+    rest = _shown(root) if forms else 0
+    for form in forms:
+        if _shown(form) > rest:
+            form.skip = False
+            _open_forms(form)
+
+
 def _shown(node: Node) -> int:
     """Length of the texts in an element, without those of left-out elements inside it."""
     return node.length if node.label == "#" else sum(_shown(i) for i in node.items if not i.skip)
@@ -272,6 +304,26 @@ def main_text(html: str | None, path: str | None) -> str:
     return "\n".join(line for line in lines if line)
 
 
+def article_text(html: str | None, path: str | None, fixed: list[str] | None) -> str:
+    """The main text of a page without the lines that are on every page of its host."""
+    text = main_text(html, path)
+    if fixed is None or not len(fixed):
+        return text
+    return "\n".join(line for line in text.split("\n") if line not in set(fixed))
+
+
+def fixed_lines(pages: list[str], path: str) -> list[str]:
+    """Lines that stand in the main text of every page of a host, such as an invitation to subscribe.
+
+    There are none if the pages are too few, or so alike that their articles are the same for the most part.
+    """
+    if len(pages) < FIXED_FROM:
+        return []
+    texts = [main_text(p, path) for p in pages]
+    fixed = set.intersection(*[set(t.split("\n")) for t in texts]) - {""}
+    return sorted(fixed) if 2 * sum(map(len, fixed)) < min(map(len, texts)) else []
+
+
 def host_of(url: str):
     """Column expression for the host of a URL, empty if it has none."""
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
@@ -300,16 +352,18 @@ def _fewest(most: int):
 
 
 def infer_wrappers(pages: DataFrame, url: str = "url", html: str = "html", pages_per_host: int = 8) -> DataFrame:
-    """``host``, ``wrapper`` and ``article`` (the path to the main text) of each host, inferred from
-    ``pages_per_host`` of its distinct pages."""
+    """``host``, ``wrapper``, ``article`` (the path to the main text) and ``fixed`` (lines of it that are
+    on every page) of each host, inferred from ``pages_per_host`` of its distinct pages."""
     rows = pages.where(F.col(html).isNotNull()).select(host_of(url).alias("host"), F.xxhash64(html).alias("code"), F.col(html).alias("html"))
     few = rows.mapInArrow(_fewest(pages_per_host), "host string, code long, html string").dropDuplicates(["host", "code"])
 
     def of_host(group: pd.DataFrame) -> pd.DataFrame:
-        wrapper = infer(group.sort_values("code")["html"].tolist())
-        return pd.DataFrame({"host": group["host"].iloc[:1], "wrapper": expression(wrapper), "article": article_path(wrapper)})
+        sampled = group.sort_values("code")["html"].tolist()
+        wrapper = infer(sampled)
+        path = article_path(wrapper)
+        return pd.DataFrame({"host": group["host"].iloc[:1].tolist(), "wrapper": [expression(wrapper)], "article": [path], "fixed": [fixed_lines(sampled, path)]})
 
-    return per_class(few, "host", "code", pages_per_host).groupBy("host").applyInPandas(of_host, "host string, wrapper string, article string")
+    return per_class(few, "host", "code", pages_per_host).groupBy("host").applyInPandas(of_host, "host string, wrapper string, article string, fixed array<string>")
 
 
 def extract(pages: DataFrame, url: str = "url", html: str = "html", out: str = "text", pages_per_host: int = 8) -> DataFrame:
@@ -322,11 +376,11 @@ def extract(pages: DataFrame, url: str = "url", html: str = "html", out: str = "
     # Written as a table, the wrappers have a known size, and Spark broadcasts them only if small.
     stored = work_dir(pages.sparkSession, "wrappers")
     infer_wrappers(pages, url, html, pages_per_host).write.parquet(stored)
-    paths = pages.sparkSession.read.parquet(stored).select(F.col("host").alias("__host"), F.col("article").alias("__article"))
+    paths = pages.sparkSession.read.parquet(stored).select(F.col("host").alias("__host"), F.col("article").alias("__article"), F.col("fixed").alias("__fixed"))
 
     @F.pandas_udf("string")
-    def text_of(texts: pd.Series, paths: pd.Series) -> pd.Series:
-        return pd.Series([main_text(t, p) for t, p in zip(texts, paths)], dtype=object)
+    def text_of(texts: pd.Series, paths: pd.Series, fixed: pd.Series) -> pd.Series:
+        return pd.Series([article_text(*page) for page in zip(texts, paths, fixed)], dtype=object)
 
     joined = pages.withColumn("__of", host_of(url)).join(paths, F.col("__of") == F.col("__host"), "left")
-    return joined.withColumn(out, text_of(html, "__article")).drop("__host", "__article", "__of")
+    return joined.withColumn(out, text_of(html, "__article", "__fixed")).drop("__host", "__article", "__fixed", "__of")
