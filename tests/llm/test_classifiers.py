@@ -70,3 +70,18 @@ def test_sample_is_the_lowest_hashes_of_each_class(spark):
     hashed = sorted((r.h, r.kind, r.id) for r in rows.selectExpr("xxhash64(id) AS h", "nvl(kind, '') AS kind", "id").collect())
     frequent = [i for _, kind, i in hashed if not kind][:120]
     assert got == {(None, i) for i in frequent} | {("rare", i) for i in range(0, 5000, 50)}
+    sized = per_class(rows, "kind", "id", 120, {None: 4900, "rare": 100})
+    assert {(r.kind, r.id) for r in sized.collect()} == got
+    ranked = sized._jdf.queryExecution().optimizedPlan().toString()
+    assert "xxhash64(id" in ranked and "<=" in ranked
+
+
+def test_long_texts_take_no_place_in_the_sample(spark):
+    """Most labelled texts here are too long to learn from; the words are made up."""
+    texts = [("calm words here. " * 4000 if k % 10 else f"calm {'awful' if k % 20 else 'words'} here.") for k in range(2000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "int(text LIKE '%awful%') AS toxic")
+    model = toxicity.learn(docs, labels, per_label=60)
+    asked = spark.createDataFrame([("calm awful here.",), ("calm words here.",)], "text string")
+    high, low = (r.toxicity.score for r in toxicity.score(asked, model).collect())
+    assert high > 2 * low

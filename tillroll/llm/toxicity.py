@@ -105,18 +105,18 @@ def sentence_scores(model: Model, text: str | None) -> list[float]:
 
 
 def learn(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", toxic: str = "toxic", per_label: int = 1500, max_chars: int = 50_000) -> Model:
-    """Train on at most ``per_label`` documents of each label, of at most ``max_chars`` each.
+    """Train on at most ``per_label`` documents of each label, drawn from those of at most ``max_chars``.
 
     Importance weights restore the labels' true shares. The sample passes through the Spark
     driver.
     """
     known = labels.where(F.col(toxic).isin(0, 1) & F.col(id).isNotNull()).groupBy(F.col(id).alias("id")).agg(F.max(toxic).alias("toxic"))
     shares = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
-    chosen = per_class(known, "toxic", "id", per_label)
+    short = docs.select(F.col(id).alias("id"), F.coalesce(text, F.lit("")).alias("text")).where(F.length("text") <= max_chars)
+    usable = known.join(short.select("id"), "id", "left_semi")
+    chosen = per_class(usable, "toxic", "id", per_label, {r.toxic: r["count"] for r in usable.groupBy("toxic").count().collect()})
     rows = (
-        docs.select(F.col(id).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
-        .where(F.length("text") <= max_chars)
-        .join(F.broadcast(chosen), "id")
+        short.join(F.broadcast(chosen), "id")
         .select("toxic", "text")
         .collect()
     )
