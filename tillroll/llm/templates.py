@@ -53,12 +53,13 @@ def _kept_in(lines: DataFrame, least_tokens: int) -> DataFrame:
         )
         for i, j in combinations(range(STRETCHES), 2)
     ]))
-    fits = distinct.join(shared, "leaf", "left_semi").select("line", "first", "last", "n", "size", F.explode(templates).alias("template"))
+    crowded = distinct.join(shared, "leaf", "left_semi").select("line", "first", "last", "n", "size", templates.alias("templates")).checkpoint()
+    fits = crowded.select("line", "first", "last", "n", "size", F.explode("templates").alias("template"))
     enough = (F.col("n") >= F.when(F.col("size") >= LONG, LONG_LINES).otherwise(LINES)) & (F.col("first") < F.col("last"))
     grouped = lambda rows, *more: rows.groupBy("template", "size").agg(F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"), *more).where(enough)
     common = grouped(fits, F.count("*").alias("variants")).where("variants > 1").select("template", F.col("n").alias("often"))
-    chosen = fits.join(common, "template").groupBy("line").agg(F.max(F.struct("often", "template")).alias("best"), *[F.any_value(c).alias(c) for c in ("first", "last", "n", "size")])
-    chosen = chosen.select("line", "first", "last", "n", "size", "best.template").checkpoint()
+    best = fits.select("line", "template").join(common, "template").groupBy("line").agg(F.max(F.struct("often", "template")).alias("best"))
+    chosen = crowded.drop("templates").join(best, "line").select("*", "best.template").drop("best").checkpoint()
     heads = grouped(chosen).select("template", F.col("first").alias("kept"))
     varied = chosen.join(heads, "template").select("line", "kept")
     return distinct.join(varied, "line", "left").where("kept IS NOT NULL OR first < last").select("line", F.coalesce("kept", "first").alias("kept"))
