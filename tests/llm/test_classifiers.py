@@ -27,6 +27,19 @@ def test_code_lengths_follow_the_counts():
     assert langid.classify(model, "ab" * 1_000_000)[0] == "a"
 
 
+def test_code_lengths_in_many_scripts():
+    """Each byte counts for itself, however many there are. The words are made up."""
+    texts = {"a": "".join(map(chr, range(0x20, 0x800))), "b": "".join(map(chr, range(0x3000, 0x4000))) + "世界"}
+    model = langid.train({k: [t] for k, t in texts.items()}, order=1)
+    counts = {}
+    for before, byte in zip(texts["b"].encode(), texts["b"].encode()[1:]):
+        counts.setdefault(before, []).append(byte)
+    first, second, third = "世".encode()
+    after = lambda x, y: -math.log2(counts[x].count(y) / (len(counts[x]) + len(set(counts[x]))))
+    longer, shorter = (langid.code_lengths(model, t)[1] for t in ("\u3fff世", "\u3fff"))
+    assert longer - shorter == pytest.approx(after("\u3fff".encode()[-1], first) + after(first, second) + after(second, third), abs=1e-3)
+
+
 def test_held_out_languages(spark, text_dir):
     docs = spark.read.parquet(os.path.join(text_dir, "documents.parquet")).select("doc_id", "lang")
     got = queries.languages(spark, text_dir).join(docs, "doc_id").where("held_out AND lang IS NOT NULL")

@@ -20,15 +20,14 @@ from pyspark.sql import functions as F
 from tillroll.llm.sampling import per_class
 
 UNDETERMINED = "und"
-#: Frequent bytes have a symbol each; the last symbol stands for all others, symbol 0 for the start.
-SYMBOLS = 128
 BLOCK = 1 << 20
 
 
 @dataclass
 class Model:
     """``symbol`` of each byte, ``context`` of three symbols, and ``bits`` to code a symbol in a
-    context in each language."""
+    context in each language. Every byte of the samples has a symbol of its own; the last one stands
+    for bytes that no language has seen, symbol 0 for the start."""
 
     languages: list[str]
     symbol: np.ndarray
@@ -44,16 +43,17 @@ def train(samples: dict[str, list[str]], order: int = 3) -> Model:
     """A model from sample texts of each language; contexts are ``order`` (at most 3) bytes long."""
     languages = sorted(samples)
     if not languages:
-        return Model([], np.zeros(256, np.uint8), np.zeros(1, np.int32), np.zeros((1, SYMBOLS, 0), np.float32))
+        return Model([], np.zeros(256, np.uint8), np.zeros(1, np.int32), np.zeros((1, 2, 0), np.float32))
     seen = np.bincount(np.frombuffer("".join(t for l in languages for t in samples[l]).encode(), np.uint8), minlength=256)
-    symbol = np.full(256, SYMBOLS - 1, np.uint8)
-    frequent = np.argsort(-seen, kind="stable")[: SYMBOLS - 2]
-    symbol[frequent] = np.arange(1, len(frequent) + 1)
+    known = np.flatnonzero(seen)
+    size = len(known) + 2  # fits a byte, as some bytes never occur in UTF-8
+    symbol = np.full(256, size - 1, np.uint8)
+    symbol[known] = np.arange(1, len(known) + 1)
     coded = {l: [_symbols(t.encode(), symbol, order).astype(np.int64) for t in samples[l]] for l in languages}
 
     # bits[l] has a row per context of the current length, shortest first; each longer context
     # starts from the row of the context one byte shorter.
-    bits = np.full((len(languages), 1, SYMBOLS), np.log2(SYMBOLS), np.float64)
+    bits = np.full((len(languages), 1, size), np.log2(size), np.float64)
     rows = np.zeros(1, np.int64)
     for length in range(order + 1):
         keys = {}
@@ -62,22 +62,22 @@ def train(samples: dict[str, list[str]], order: int = 3) -> Model:
             for s in coded[l]:
                 key = np.zeros(len(s) - order, np.int64)
                 for back in range(length, -1, -1):
-                    key = key * SYMBOLS + s[order - back : len(s) - back]
+                    key = key * size + s[order - back : len(s) - back]
                 parts.append(key)
             keys[l] = np.unique(np.concatenate(parts or [np.zeros(0, np.int64)]), return_counts=True)
-        known = np.unique(np.concatenate([k // SYMBOLS for k, _ in keys.values()]))
-        shorter = rows[known % SYMBOLS ** max(length - 1, 0)]  # the context without its oldest byte
+        known = np.unique(np.concatenate([k // size for k, _ in keys.values()]))
+        shorter = rows[known % size ** max(length - 1, 0)]  # the context without its oldest byte
         longer = bits[:, shorter, :].copy()
         for n, l in enumerate(languages):
             key, count = keys[l]
-            at, byte = np.searchsorted(known, key // SYMBOLS), key % SYMBOLS
+            at, byte = np.searchsorted(known, key // size), key % size
             total = np.bincount(at, count, len(known))
             distinct = np.bincount(at, minlength=len(known))
             met = total > 0
             longer[n, met] -= np.log2(distinct[met] / (total[met] + distinct[met]))[:, None]
             longer[n, at, byte] = -np.log2(count / (total[at] + distinct[at]))
         # Contexts of this length that no language has seen keep the row of the shorter context.
-        wide = np.tile(rows, SYMBOLS) if length else rows
+        wide = np.tile(rows, size) if length else rows
         wide[known] = bits.shape[1] + np.arange(len(known))
         bits, rows = np.concatenate([bits, longer], axis=1), wide
     return Model(languages, symbol, rows.astype(np.int32), np.ascontiguousarray(bits.transpose(1, 2, 0), np.float32))
@@ -85,13 +85,14 @@ def train(samples: dict[str, list[str]], order: int = 3) -> Model:
 
 def code_lengths(model: Model, text: str) -> np.ndarray:
     """Bits that each language needs for the whole text."""
-    data, total, order = text.encode(), np.zeros(len(model.languages)), round(np.log(len(model.context)) / np.log(SYMBOLS))
+    data, total, size = text.encode(), np.zeros(len(model.languages)), model.bits.shape[1]
+    order = round(np.log(len(model.context)) / np.log(size))
     coded = _symbols(data, model.symbol, order)
     for k in range(0, len(data), BLOCK):
         s = coded[k : k + BLOCK + order]
         key = np.zeros(len(s) - order, np.int64)
         for back in range(order, 0, -1):
-            key = key * SYMBOLS + s[order - back : len(s) - back]
+            key = key * size + s[order - back : len(s) - back]
         total += model.bits[model.context[key], s[order:]].sum(axis=0, dtype=np.float64)
     return total
 
