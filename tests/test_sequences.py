@@ -1,7 +1,10 @@
+import os
+
 import pytest
 
 from tillroll.operators.sequences import purchase_sequences
 from tillroll.plans import tables
+from tillroll.sources.workspace import checkpoint_root
 
 
 def follows(days, items):
@@ -30,3 +33,12 @@ def test_against_all_customers(spark, request, folder, least):
     got = {tuple(r.Items): r.Customers for r in purchase_sequences(facts, least).collect()}
     assert got == expected and len(got) > 10
     assert purchase_sequences(facts.limit(0)).count() == 0
+
+
+def test_disk_does_not_grow_with_what_customers_follow(spark):
+    """Invented purchases: ten customers buy 60 products on each of three days, and follow 219,600 sequences."""
+    sales = spark.range(10 * 60 * 3).selectExpr("string(id % 10) CustomerID", "string(id div 10 % 60) StockCode", "timestamp(date_add(date'2024-01-01', int(id div 600))) InvoiceDate")
+    stored = lambda: sum(os.path.getsize(os.path.join(top, f)) for top, _, files in os.walk(checkpoint_root(spark).removeprefix("file:")) for f in files)
+    before = stored()
+    assert purchase_sequences(sales).count() == 60**2 + 60**3
+    assert stored() - before < 1_000_000

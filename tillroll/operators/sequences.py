@@ -1,17 +1,9 @@
-"""Products that customers buy one after another on later visits.
-
-Sequences grow by one product at a time. For each customer who follows a sequence, only the earliest day
-on which it can be complete is kept; a product extends it if the customer bought it after that day. A
-sequence can only be as frequent as all of its parts, so each level starts from the frequent sequences of
-the one before, and tries only products that often follow their last one.
-"""
-
-from functools import reduce
+"""Products that customers buy one after another on later visits."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.sources.workspace import checkpoint_root
+from tillroll.operators.patterns import frequent_patterns
 
 
 def purchase_sequences(facts: DataFrame, least: float = 0.05) -> DataFrame:
@@ -20,31 +12,8 @@ def purchase_sequences(facts: DataFrame, least: float = 0.05) -> DataFrame:
 
     Only lines with a code and a date count. Repeated lines change nothing.
     """
-    checkpoint_root(facts.sparkSession)
-    bought = facts.where("StockCode IS NOT NULL AND InvoiceDate IS NOT NULL").select("CustomerID", F.col("StockCode").alias("code"), F.to_date("InvoiceDate").alias("day"))
-    days = bought.groupBy("CustomerID", "code").agg(F.array_sort(F.collect_set("day")).alias("days")).checkpoint()
-    customers = days.agg(F.count_distinct("CustomerID")).first()[0]
-
-    def frequent(followed: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The frequent sequences, and the rows of customers who follow one."""
-        counts = followed.groupBy("Items").agg(F.count("*").alias("Customers")).where(F.col("Customers") >= least * customers).checkpoint()
-        return counts, followed.join(counts.select("Items"), "Items", "left_semi")
-
-    first, followed = frequent(days.select("CustomerID", F.array("code").alias("Items"), F.col("days")[0].alias("end")))
-    days = days.join(first.select(F.col("Items")[0].alias("code")), "code", "left_semi").checkpoint()
-    levels, follows = [], None
-    while True:
-        tried = followed.withColumn("last", F.element_at("Items", -1))
-        if follows is None:
-            tried = tried.join(days, "CustomerID")
-        else:
-            tried = tried.join(follows, "last").join(days, ["CustomerID", "code"])
-        later = F.array_min(F.filter("days", lambda d: d > F.col("end")))
-        longer = tried.select("CustomerID", F.concat("Items", F.array("code")).alias("Items"), later.alias("end")).where("end IS NOT NULL").checkpoint()
-        found, followed = frequent(longer)
-        levels.append(found)
-        if follows is None:
-            follows = found.select(F.col("Items")[0].alias("last"), F.col("Items")[1].alias("code"))
-        if found.isEmpty():
-            break
-    return reduce(DataFrame.union, levels).withColumn("Support", F.col("Customers") / F.lit(customers))
+    bought = facts.where("StockCode IS NOT NULL AND InvoiceDate IS NOT NULL")
+    day = F.datediff(F.to_date("InvoiceDate"), F.lit("0001-01-01").cast("date")).cast("long")
+    found, customers = frequent_patterns(bought, "CustomerID", "StockCode", least, day)
+    rows = [([*items], n, n / customers) for items, n in found.items() if len(items) > 1]
+    return facts.sparkSession.createDataFrame(rows, "Items array<string>, Customers long, Support double")
