@@ -1,15 +1,14 @@
 """Market baskets: which products are bought together.
 
-A basket is the set of distinct non-null stock codes on the clean lines of one invoice. Frequent
-itemsets and rules come from Spark ML's parallel FP-growth, which never lists all pairs of a
-basket: it grows conditional trees per frequent item, spread over the cluster.
+A basket is the set of distinct non-null stock codes on the clean lines of one invoice. Sets are counted
+one size after another, and only sets whose parts are frequent are tried.
 """
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.sources.workspace import checkpoint_root
+from tillroll.operators.patterns import frequent_patterns
 
 MIN_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.2
@@ -24,18 +23,17 @@ def fp_growth(basket_df: DataFrame, min_support: float = MIN_SUPPORT, min_confid
     return FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(basket_df)
 
 
+def itemsets(facts: DataFrame, min_support: float, longest: int | None = None) -> tuple[dict[tuple[str, ...], int], int]:
+    """Every set of up to ``longest`` codes contained in at least ``min_support`` of the baskets, sorted,
+    with its number of baskets; and the number of all baskets, those without a known code included."""
+    return frequent_patterns(facts, "InvoiceNo", "StockCode", min_support, longest=longest)
+
+
 def frequent_itemsets(facts: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
     """Every set of codes contained in at least ``min_support`` of the baskets."""
-    checkpoint_root(facts.sparkSession)
-    b = baskets(facts).checkpoint()
-    n = b.count()
-    model = fp_growth(b, min_support)
-    return model.freqItemsets.select(
-        F.array_sort("items").alias("Items"),
-        F.size("items").cast("int").alias("Size"),
-        F.col("freq").cast("long").alias("Invoices"),
-        (F.col("freq") / F.lit(float(n))).alias("Support"),
-    )
+    sets, baskets = itemsets(facts, min_support)
+    rows = [([*items], len(items), n, n / baskets) for items, n in sets.items()]
+    return facts.sparkSession.createDataFrame(rows, "Items array<string>, Size int, Invoices long, Support double")
 
 
 def basket_pair_counts(facts: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
