@@ -4,7 +4,6 @@ A basket is the set of distinct non-null stock codes on the clean lines of one i
 one size after another, and only sets whose parts are frequent are tried.
 """
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,15 +13,6 @@ MIN_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.2
 
 
-def baskets(facts: DataFrame) -> DataFrame:
-    """One row per invoice with its set of stock codes (empty when none is known)."""
-    return facts.groupBy("InvoiceNo").agg(F.collect_set("StockCode").alias("items"))
-
-
-def fp_growth(basket_df: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE):
-    return FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(basket_df)
-
-
 def itemsets(facts: DataFrame, min_support: float, longest: int | None = None) -> tuple[dict[tuple[str, ...], int], int]:
     """Every set of up to ``longest`` codes contained in at least ``min_support`` of the baskets, sorted,
     with its number of baskets; and the number of all baskets, those without a known code included."""
@@ -48,11 +38,12 @@ def association_rules(
     facts: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
     """Rules with one consequent whose union is frequent and whose confidence is high enough."""
-    model = fp_growth(baskets(facts), min_support, min_confidence)
-    return model.associationRules.select(
-        F.array_sort("antecedent").alias("Antecedent"),
-        F.col("consequent")[0].alias("Consequent"),
-        "support",
-        "confidence",
-        "lift",
-    ).toDF("Antecedent", "Consequent", "Support", "Confidence", "Lift")
+    sets, baskets = itemsets(facts, min_support)
+    rules = []
+    for items, n in sets.items():
+        for i, consequent in enumerate(items if len(items) > 1 else ()):
+            antecedent = items[:i] + items[i + 1 :]
+            confidence = n / sets[antecedent]
+            if confidence >= min_confidence:
+                rules.append(([*antecedent], consequent, n / baskets, confidence, confidence / (sets[consequent,] / baskets)))
+    return facts.sparkSession.createDataFrame(rules, "Antecedent array<string>, Consequent string, Support double, Confidence double, Lift double")
