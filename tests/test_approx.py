@@ -6,6 +6,7 @@ import math
 import pytest
 
 from tests.oracle import duckdb_rows
+from tillroll.operators.baskets import basket_pair_counts
 from tillroll.plans import approx
 from tillroll.plans.sql import CLEAN_LINES_CTE
 
@@ -106,3 +107,10 @@ def test_frequent_itemsets_pairs_and_rules(spark, data_dir):
     for k, (sup, conf, lift) in expected.items():
         r = rules[k]
         assert math.isclose(r.Support, sup) and math.isclose(r.Confidence, conf) and math.isclose(r.Lift, lift)
+
+
+def test_pairs_do_not_need_the_larger_sets(spark):
+    """Invented baskets that all hold the same 40 codes, and so share 2**40 sets."""
+    lines = spark.range(200).selectExpr("string(id % 5) InvoiceNo", "string(id div 5) StockCode")
+    pairs = basket_pair_counts(lines).collect()
+    assert len(pairs) == 40 * 39 / 2 and {(r.Invoices, r.Support) for r in pairs} == {(5, 1.0)}

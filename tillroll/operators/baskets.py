@@ -5,7 +5,6 @@ one size after another, and only sets whose parts are frequent are tried.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillroll.operators.patterns import frequent_patterns
 
@@ -28,10 +27,9 @@ def frequent_itemsets(facts: DataFrame, min_support: float = MIN_SUPPORT) -> Dat
 
 def basket_pair_counts(facts: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
     """Pairs of codes bought together in at least ``min_support`` of the baskets."""
-    sets = frequent_itemsets(facts, min_support).where(F.col("Size") == 2)
-    return sets.select(
-        F.col("Items")[0].alias("ItemA"), F.col("Items")[1].alias("ItemB"), "Invoices", "Support"
-    )
+    sets, baskets = itemsets(facts, min_support, longest=2)
+    rows = [(*items, n, n / baskets) for items, n in sets.items() if len(items) == 2]
+    return facts.sparkSession.createDataFrame(rows, "ItemA string, ItemB string, Invoices long, Support double")
 
 
 def association_rules(
