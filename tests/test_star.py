@@ -1,3 +1,5 @@
+from datetime import date
+
 import pytest
 
 from tests.oracle import assert_matches
@@ -47,3 +49,15 @@ def test_readers_see_whole_versions_only(spark, tmp_path):
     assert latest_version(spark, root) == first
     publish_version(spark, root, second)
     assert latest_version(spark, root) == second and spark.read.parquet(f"{first}/t").count() == 3
+
+
+def test_cube_counts_without_multiplying_lines(spark, capsys):
+    """Invented sales: one invoice spans two categories and one account is unknown."""
+    sale = lambda invoice, account, category: (invoice, date(2024, 1, 5), account, None, category, "X", 1.0)
+    sales = spark.createDataFrame([sale("1", "a", "mugs"), sale("1", "a", "bags"), sale("2", None, "bags"), sale("3", "a", None)], "InvoiceNo string, SaleDate date, AccountID string, segment string, category string, Market string, Revenue double")
+    cube = star.sales_cube(sales)
+    cube.explain()
+    assert "Expand" not in capsys.readouterr().out
+    rows = {(r.GroupedBy, r.category): (r.TotalRevenue, r.Lines, r.Invoices, r.Accounts) for r in cube.collect()}
+    assert len(rows) == 8 + 8 * 3 and rows["", None] == (4.0, 4, 3, 1)
+    assert [rows["category", c] for c in ("bags", "mugs", None)] == [(2.0, 2, 2, 1), (1.0, 1, 1, 1), (1.0, 1, 1, 1)]

@@ -4,6 +4,8 @@ Lines name accounts, products and countries as typed. Each text is resolved once
 repaired form, and lines without a match refer to the unknown member of the dimension, whose key is 0.
 """
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from tillroll.functions.dates import parse_invoice_date
 from tillroll.functions.money import money_sum
 from tillroll.operators.cleaning import clean_lines, line_revenue
 from tillroll.operators.ranking import global_positions
+from tillroll.sources.workspace import join_path, work_dir
 
 UNKNOWN = 0
 #: Key column of each dimension.
@@ -112,15 +115,34 @@ def sales_cube(sales: DataFrame) -> DataFrame:
     """Revenue, lines and exact numbers of invoices and accounts for every subset of month, market,
     segment and category, and every combination of their values (null is one).
 
-    ``GroupedBy`` names the subset, as in ``Month+category``; columns outside it are null. The lines of
-    one invoice and account are summed first, so the 16 subsets multiply those sums, not the lines.
+    ``GroupedBy`` names the subset, as in ``Month+category``; columns outside it are null. Revenue and lines
+    are summed per finest combination first. An invoice or account lists each row of the result that it
+    belongs to once, so that numbers of invoices and accounts are plain counts and no line is multiplied.
     """
+    spark, folder = sales.sparkSession, work_dir(sales.sparkSession, "cube")
     keyed = sales.withColumn("Month", F.date_format("SaleDate", "yyyy-MM"))
     summed = keyed.groupBy(*CUBE, "InvoiceNo", "AccountID").agg(money_sum("Revenue").alias("Revenue"), F.count("*").alias("Lines"))
-    return summed.cube(*CUBE).agg(
+    summed.write.parquet(join_path(folder, "summed"))
+    summed = spark.read.parquet(join_path(folder, "summed"))
+    finest = summed.groupBy(*CUBE).agg(money_sum("Revenue").alias("Revenue"), F.sum("Lines").alias("Lines"))
+    rows = finest.cube(*CUBE).agg(
         F.concat_ws("+", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE]).alias("GroupedBy"),
         money_sum("Revenue").alias("TotalRevenue"),
         F.sum("Lines").alias("Lines"),
-        F.count_distinct("InvoiceNo").alias("Invoices"),
-        F.count_distinct("AccountID").alias("Accounts"),
-    ).select("GroupedBy", *CUBE, "TotalRevenue", "Lines", "Invoices", "Accounts")
+    )
+    rows.withColumn("row", F.monotonically_increasing_id()).write.parquet(join_path(folder, "rows"))
+    rows = spark.read.parquet(join_path(folder, "rows"))
+
+    subsets = [s for n in range(len(CUBE) + 1) for s in combinations(CUBE, n)]
+    wider = F.array(*[F.struct(F.lit("+".join(s)).alias("GroupedBy"), *[F.when(F.lit(c in s), F.col(c)).alias(c) for c in CUBE]) for s in subsets])
+    named = rows.select("row", F.struct("GroupedBy", *CUBE).alias("wider"))
+    belongs = finest.select(F.struct(*CUBE).alias("cell"), F.explode(wider).alias("wider")).join(named, "wider").groupBy("cell").agg(F.collect_list("row").alias("rows"))
+
+    def members(name: str, count: str) -> DataFrame:
+        """How many different values of a column belong to each row of the result."""
+        each = summed.where(F.col(name).isNotNull()).select(name, F.struct(*CUBE).alias("cell")).join(belongs, "cell")
+        once = each.groupBy(name).agg(F.array_distinct(F.flatten(F.collect_set("rows"))).alias("rows"))
+        return once.select(F.explode("rows").alias("row")).groupBy("row").agg(F.count("*").alias(count))
+
+    counted = rows.join(members("InvoiceNo", "Invoices"), "row", "left").join(members("AccountID", "Accounts"), "row", "left")
+    return counted.fillna(0, ["Invoices", "Accounts"]).select("GroupedBy", *CUBE, "TotalRevenue", "Lines", "Invoices", "Accounts")
