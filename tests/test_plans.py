@@ -1,6 +1,9 @@
 """Physical plan shapes the jobs rely on at scale."""
 
-from tillroll.plans import calendar, catalog, customers, sales
+import re
+
+from tillroll.operators import feed
+from tillroll.plans import calendar, catalog, customers, sales, tables
 
 
 def _plan(df) -> str:
@@ -38,3 +41,11 @@ def test_windows_run_on_aggregated_rows(spark, data_dir):
     plan = _plan(calendar.rolling_30day_revenue(spark, data_dir))
     window_at = plan.index("Window [")
     assert "HashAggregate" in plan[window_at:]
+
+
+def test_feed_parsing_stays_short_enough_to_be_compiled(spark, data_dir):
+    facts = feed.feed_facts(feed.parse_lines(tables.line_files(spark, data_dir)), ["file_name"])
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", facts._jdf.queryExecution().explainString(mode))
+    # The JVM interprets methods of more than 8,000 bytes.
+    assert sizes and max(map(int, sizes)) < 8000

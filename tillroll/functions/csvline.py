@@ -34,8 +34,13 @@ def strip_trailing_cr(c="line") -> Column:
 
 
 def raw_fields(line: Column) -> Column:
-    """Array of the raw (still quoted) fields of a line. May carry one extra empty element at the end."""
-    return F.regexp_extract_all(line, F.lit(FIELD), 1)
+    """Array of the field texts of a line, unquoted; empty ones are null. May carry one extra null at the end.
+
+    All fields go through one expression. With one for each column, the generated method grows so long
+    that the JVM leaves it uncompiled.
+    """
+    quoted = F.regexp_extract_all(line, F.lit(FIELD), 1)
+    return F.transform(F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(quoted), unquote)
 
 
 def field_count(line: Column) -> Column:
@@ -66,8 +71,8 @@ def decimal_number(text: Column) -> Column:
 
 
 def field_texts(fields: Column) -> list[Column]:
-    """The eight raw field texts, by position, unquoted; missing fields are null."""
-    return [unquote(F.get(fields, i)) for i in range(len(RAW_COLUMNS))]
+    """The eight field texts of :func:`raw_fields`, by position; missing fields are null."""
+    return [F.get(fields, i) for i in range(len(RAW_COLUMNS))]
 
 
 def typed_raw_columns(fields: Column) -> list[Column]:

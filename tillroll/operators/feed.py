@@ -35,7 +35,7 @@ def is_data_line():
 
 
 def with_fields(rows: DataFrame) -> DataFrame:
-    """Add ``_fields``: the raw fields of ``text``.
+    """Add ``_fields``: the field texts of ``text``.
 
     Exploding an array of one element keeps the optimizer from repeating the split in every
     expression and filter that uses a field.
