@@ -2,8 +2,11 @@
 
 import re
 
+from pyspark.sql import DataFrameWriter
+
 from tillroll.operators import feed
 from tillroll.plans import calendar, catalog, customers, sales, tables
+from tillroll.sources import invoices
 
 
 def _plan(df) -> str:
@@ -49,3 +52,19 @@ def test_feed_parsing_stays_short_enough_to_be_compiled(spark, data_dir):
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", facts._jdf.queryExecution().explainString(mode))
     # The JVM interprets methods of more than 8,000 bytes.
     assert sizes and max(map(int, sizes)) < 8000
+
+
+def test_facts_are_written_without_a_sort(spark, data_dir, tmp_path, monkeypatch):
+    key, write, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+    before = spark.conf.get(key)
+
+    def watched(writer, path, *args, **options):
+        seen.append(int(spark.conf.get(key)))
+        write(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    facts = tables.facts(spark, data_dir)
+    invoices.write_facts(facts, str(tmp_path / "facts"))
+    # Spark sorts by the partition column unless a task may keep several files open.
+    assert seen == [invoices.OPEN_FILES] and spark.conf.get(key) == before
+    assert invoices.read_facts(spark, str(tmp_path / "facts")).count() == facts.count()
