@@ -41,3 +41,16 @@ def test_stopped_job_loses_no_row(spark, small_dir, tmp_path, monkeypatch):
         assert after.count() == rows and reports.monthly_sales(after).collect() == monthly
         assert not numbers & {(r.CustomerID or "").strip(" ").removesuffix(".0") for r in after.select("CustomerID").distinct().collect()}
         assert os.listdir(tmp_path) == ["facts"] and any(name.startswith("Country=") for name in os.listdir(path))
+
+
+def test_stored_facts_are_copied_without_a_shuffle(spark, small_dir, monkeypatch):
+    ingest.stored_facts(spark, small_dir)
+    write, shuffled = invoices.write_facts, []
+
+    def watched(facts, path, **options):
+        shuffled.append(options.get("rebalance", True))
+        write(facts, path, **options)
+
+    monkeypatch.setattr(invoices, "write_facts", watched)
+    erase.erase_accounts(spark, small_dir)
+    assert shuffled == [False] * 3

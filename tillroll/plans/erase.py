@@ -33,9 +33,9 @@ def erase_customers(spark: SparkSession, fact_path: str, accounts: DataFrame, er
     staged = fact_path.rstrip("/") + "-erasing"
     complete = lambda path: exists(spark, join_path(path, "_SUCCESS"))
     if not complete(fact_path) and complete(staged):
-        invoices.write_facts(invoices.read_facts(spark, staged), fact_path)
-    invoices.write_facts(without_customers(invoices.read_facts(spark, fact_path), accounts, erased), staged)
-    invoices.write_facts(invoices.read_facts(spark, staged), fact_path)
+        invoices.write_facts(invoices.read_facts(spark, staged), fact_path, rebalance=False)
+    invoices.write_facts(without_customers(invoices.read_facts(spark, fact_path), accounts, erased), staged, rebalance=False)
+    invoices.write_facts(invoices.read_facts(spark, staged), fact_path, rebalance=False)
     fs, folder = hadoop_path(spark, staged)  # written above
     fs.delete(folder, True)
 
@@ -43,7 +43,7 @@ def erase_customers(spark: SparkSession, fact_path: str, accounts: DataFrame, er
 def erase_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of a data folder's fact table from which all lapsed accounts were erased."""
     path = work_dir(spark, "erased-facts")
-    invoices.write_facts(invoices.read_facts(spark, stored_facts(spark, data_dir)), path)
+    invoices.write_facts(invoices.read_facts(spark, stored_facts(spark, data_dir)), path, rebalance=False)
     accounts = tables.customer_accounts(spark, data_dir)
     erase_customers(spark, path, accounts, accounts.where("churned = 1"))
     return invoices.read_facts(spark, path)
