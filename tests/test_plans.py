@@ -68,3 +68,8 @@ def test_facts_are_written_without_a_sort(spark, data_dir, tmp_path, monkeypatch
     # Spark sorts by the partition column unless a task may keep several files open.
     assert seen == [invoices.OPEN_FILES] and spark.conf.get(key) == before
     assert invoices.read_facts(spark, str(tmp_path / "facts")).count() == facts.count()
+
+
+def test_repeated_lines_are_counted_after_the_shuffle(spark, data_dir):
+    below = _plan(sales.dedup_invoice_lines(spark, data_dir)).split("Exchange hashpartitioning")
+    assert len(below) == 2 and "Aggregate" not in below[1]
