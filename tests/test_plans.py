@@ -73,3 +73,8 @@ def test_facts_are_written_without_a_sort(spark, data_dir, tmp_path, monkeypatch
 def test_repeated_lines_are_counted_after_the_shuffle(spark, data_dir):
     below = _plan(sales.dedup_invoice_lines(spark, data_dir)).split("Exchange hashpartitioning")
     assert len(below) == 2 and "Aggregate" not in below[1]
+
+
+def test_baskets_are_counted_after_the_shuffle(spark, data_dir):
+    below = _plan(customers.basket_size_by_month(spark, data_dir)).split("Exchange hashpartitioning")
+    assert "Aggregate" not in below[-1]
