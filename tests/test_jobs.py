@@ -108,6 +108,20 @@ def test_ingest_round_trip_matches_sql(spark, data_dir):
     assert (result.raw_rows, result.clean_rows) == (audit.RawRows, audit.CleanRows)
 
 
+def test_ingest_stores_lines_without_a_shuffle(spark, tmp_path, monkeypatch):
+    sc, write = spark.sparkContext, invoices.write_facts
+
+    def watched(*args, **options):
+        sc.setJobGroup("storing", "facts are being stored")
+        write(*args, **options)
+        sc.setLocalProperty("spark.jobGroup.id", None)
+
+    monkeypatch.setattr(invoices, "write_facts", watched)
+    assert ingest.ingest(spark, _edge(spark), str(tmp_path / "t")).clean_rows == 11
+    jobs = [sc.statusTracker().getJobInfo(j) for j in sc.statusTracker().getJobIdsForGroup("storing")]
+    assert [len(list(job.stageIds)) for job in jobs] == [1]
+
+
 def test_fact_overwrite_removes_old_partitions(spark):
     path = tempfile.mkdtemp(prefix="facts-") + "/t"
     raw = _edge(spark)
