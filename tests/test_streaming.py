@@ -78,3 +78,14 @@ def test_lapse_alerts_come_once_and_only_when_settled(spark, job):
     stream(_lines(spark, [(4, 2, sale(12, 30, "c", 1.0)), (5, 2, sale(12, 31, "c", None))]), 3)
     got = sorted((r.CustomerID, r.LastPurchase.month, r.RevenueToDate) for r in stream.settled_alerts().collect())
     assert got == [("a", 1, 5.0), ("a", 7, 12.0), ("b", 1, 1.0), ("b", 4, 3.0)]
+
+
+def test_taken_keys_are_stored_in_one_file_for_each_day(spark, job):
+    stream, key = job("dedup"), "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    try:
+        stream(_lines(spark, [(day, n, _sale(day, 1.0)) for day in (1, 2, 3) for n in range(2, 40)]), 0)
+    finally:
+        spark.conf.unset(key)
+    files = spark.read.parquet(stream.path("seen")).inputFiles()
+    assert len(files) == 3 and stream.deduplicated().count() == 3 * 38

@@ -100,10 +100,11 @@ def first_deliveries(spark: SparkSession, batch: DataFrame, seen_path: str, batc
 
     Taken keys are kept in the ``seen`` table, partitioned by upload day and batch. A batch reads
     the days of its own files only, so the lookup grows with the batch, not with the history. It
-    counts earlier batches only, which makes a replayed batch produce the same rows again.
+    counts earlier batches only, which makes a replayed batch produce the same rows again. The keys of
+    a day are brought together before they are written, or each task would add a file to every day.
     """
     earliest = (
-        batch.groupBy(*KEY)
+        batch.repartition(*KEY).groupBy(*KEY)
         .agg(F.min_by(F.struct("arrived_at", "line"), "arrived_at").alias("r"))
         .select(*KEY, "r.arrived_at", "r.line", upload_day().alias(PART))
     )
@@ -113,7 +114,7 @@ def first_deliveries(spark: SparkSession, batch: DataFrame, seen_path: str, batc
         seen = spark.read.schema(SEEN_SCHEMA).option("basePath", seen_path).parquet(*stored)
         earliest = earliest.join(seen.where(F.col(BATCH) < batch_id), KEY, "left_anti")
     taken = earliest.checkpoint()
-    write_batch(taken.select(*KEY, PART), seen_path, batch_id, by=(PART,))
+    write_batch(taken.select(*KEY, PART).hint("rebalance", PART), seen_path, batch_id, by=(PART,))
     return taken.drop(PART)
 
 
@@ -158,7 +159,7 @@ def mark_late(kept: DataFrame, state: ArrivalState, lateness: datetime.timedelta
         "arrived_at",
         F.greatest(F.max("m").over(before), prior.cast("timestamp")).alias("threshold"),
     )
-    marked = kept.join(thresholds, "arrived_at", "left").withColumn(
+    marked = kept.join(F.broadcast(thresholds), "arrived_at", "left").withColumn(
         "late",
         F.coalesce(F.col("InvoiceDate") < F.col("threshold") - F.expr(f"INTERVAL {lateness.days} DAYS"), F.lit(False)),
     )
@@ -222,8 +223,7 @@ class FeedJob:
             write_batch(feed_facts(parse_lines(taken, carry), carry), self.path("facts"), batch_id, by=("Country",))
             return
         state = self._arrival_state(batch_id)
-        marked, new_state = mark_late(kept_lines(taken), state, self.lateness)
-        marked = marked.checkpoint()
+        marked, new_state = mark_late(kept_lines(taken).checkpoint(), state, self.lateness)
         write_batch(marked.where("late").drop("late", "threshold"), self.path("late"), batch_id)
         on_time = marked.where(~F.col("late"))
         if self.kind == "monthly":
