@@ -61,3 +61,20 @@ def test_cube_counts_without_multiplying_lines(spark, capsys):
     rows = {(r.GroupedBy, r.category): (r.TotalRevenue, r.Lines, r.Invoices, r.Accounts) for r in cube.collect()}
     assert len(rows) == 8 + 8 * 3 and rows["", None] == (4.0, 4, 3, 1)
     assert [rows["category", c] for c in ("bags", "mugs", None)] == [(2.0, 2, 2, 1), (1.0, 1, 1, 1), (1.0, 1, 1, 1)]
+
+
+def test_lines_are_not_sorted_for_large_dimensions(spark, tmp_path, monkeypatch, capsys):
+    """Invented lines, most of them of one account. Every dimension counts as large."""
+    monkeypatch.setattr(star, "MANY_MEMBERS", 0)
+    monkeypatch.setattr(star, "MANY_NAMED", 0)
+    raw = spark.createDataFrame([(str(i), "A1", None, 1, "1/2/2023 8:00", 2.0, "7" if i else "8", "X") for i in range(50)], RAW_SCHEMA)
+    accounts = spark.createDataFrame([("7", "retail")], "CustomerID string, segment string")
+    products = spark.createDataFrame([("A1", "mugs")], "StockCode string, category string")
+    folder = plans.write_star(spark, raw, accounts, products, str(tmp_path))
+    sales = plans.read_star(spark, str(tmp_path))
+    assert sorted((r.InvoiceNo, r.AccountID) for r in sales.collect()) == sorted((str(i), "7" if i else None) for i in range(50))
+    star.resolve(raw, "CustomerID", spark.read.parquet(f"{folder}/account"), "AccountID", "AccountKey", star.repaired_account("CustomerID")).explain()
+    assert "ShuffledHashJoin [CustomerID" in capsys.readouterr().out
+    sales.explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan

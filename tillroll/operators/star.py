@@ -18,6 +18,9 @@ from tillroll.sources.workspace import join_path, work_dir
 UNKNOWN = 0
 #: Key column of each dimension.
 KEYS = {"account": "AccountKey", "product": "ProductKey", "market": "MarketKey", "date": "DateKey"}
+#: With more members, a stored dimension, or the texts that lines have for it, are too large to send to every task.
+MANY_MEMBERS = 500_000
+MANY_NAMED = 100_000
 
 
 def repaired_account(text: str) -> Column:
@@ -68,10 +71,17 @@ def matches(lines: DataFrame, text: str, members: DataFrame, name: str, key: str
     return texts.join(exact, text, "left").join(close, "_repaired", "left").select(text, F.coalesce("_exact", "_close").alias(key))
 
 
+def looked_up(side: DataFrame, members: DataFrame, many: int) -> DataFrame:
+    """The side of a join with sales that holds a dimension's keys, to be kept in hash tables if the
+    dimension has more than ``many`` members. Sales then stream past it; a sort would hold all lines of a
+    large account in one task."""
+    return side.hint("shuffle_hash") if members.count() > many else side
+
+
 def resolve(lines: DataFrame, text: str, members: DataFrame, name: str, key: str, repaired: Column) -> DataFrame:
     """Lines with the key of the member that :func:`matches` finds, else the unknown member's."""
     found = matches(lines, text, members.where(F.col(name).isNotNull()), name, key, repaired)
-    return lines.join(found, text, "left").withColumn(key, F.coalesce(key, F.lit(UNKNOWN)))
+    return lines.join(looked_up(found, members, MANY_NAMED), text, "left").withColumn(key, F.coalesce(key, F.lit(UNKNOWN)))
 
 
 def dimensions(raw: DataFrame, accounts: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
@@ -104,7 +114,7 @@ def missing_keys(facts: DataFrame, stored: dict[str, DataFrame]) -> dict[str, in
 def star_rows(facts: DataFrame, stored: dict[str, DataFrame]) -> DataFrame:
     """Every sale with what its dimensions say."""
     for name, key in KEYS.items():
-        facts = facts.join(stored[name], key)
+        facts = facts.join(looked_up(stored[name], stored[name], MANY_MEMBERS), key)
     return facts.select("InvoiceNo", "SaleDate", "AccountID", "segment", "ProductCode", "category", "Market", "Quantity", "UnitPrice", "Revenue")
 
 
